@@ -14,34 +14,26 @@ US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
-
-
-def _checked_ts(year, month, day, hour, minute, second) -> Column:
-    # try_make_timestamp_ntz gives null for a date or time that does not exist; it would roll
-    # second 60 into the next minute, so that is refused here.
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(second < 60, ts)
-
-
 def parse_invoice_ts(c: Column) -> Column:
     """Invoice date text to a zoneless timestamp, or null when the text fits neither format or
-    names no real date or time. No time zone applies, so every local time exists."""
-    us = _checked_ts(
-        _part(c, US_DATE_PATTERN, 3),
-        _part(c, US_DATE_PATTERN, 1),
-        _part(c, US_DATE_PATTERN, 2),
-        _part(c, US_DATE_PATTERN, 4),
-        _part(c, US_DATE_PATTERN, 5),
-        F.coalesce(F.nullif(F.regexp_extract(c, US_DATE_PATTERN, 7), F.lit("")).cast("int"), F.lit(0)),
-    )
-    iso = _checked_ts(*[_part(c, ISO_DATE_PATTERN, i) for i in range(1, 7)])
-    return (
-        F.when(c.rlike(US_DATE_PATTERN), us)
-        .when(c.rlike(ISO_DATE_PATTERN), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
+    names no real date or time. No time zone applies, so every local time exists.
+
+    Both formats are first rewritten to "year month day hour minute second" and then built with
+    one try_make_timestamp_ntz, which gives null for a date or time that does not exist; second
+    60, which it would roll into the next minute, is refused."""
+    us = F.regexp_replace(c, US_DATE_PATTERN, "$3 $1 $2 $4 $5 $7")
+    iso = F.regexp_replace(c, ISO_DATE_PATTERN, "$1 $2 $3 $4 $5 $6")
+    parts = F.split(F.when(c.rlike(US_DATE_PATTERN), us).when(c.rlike(ISO_DATE_PATTERN), iso), " ")
+    second = F.coalesce(F.nullif(parts[5], F.lit("")), F.lit("0")).cast("int")
+    ts = F.try_make_timestamp_ntz(
+        parts[0].cast("int"),
+        parts[1].cast("int"),
+        parts[2].cast("int"),
+        parts[3].cast("int"),
+        parts[4].cast("int"),
+        second,
     )
+    return F.when(second < 60, ts)
 
 
 def parse_invoice_ts_or_fail(c: Column) -> Column:

@@ -91,52 +91,87 @@ class VersionedTables:
         """Rows per table in the newest version, from the log, without reading the data."""
         return {t: e["rows"] for t, e in self._state().items()}
 
-    def publish(
-        self,
-        tables: dict[str, DataFrame],
-        mode: str = "append",
-        interrupt_after: int | None = None,
-    ) -> dict[str, int]:
-        """Write ``tables`` as one new version and return the rows written per table.
-
-        ``mode`` append adds the rows to each table's current content; replace makes the new
-        rows the whole content of each given table. Tables not given keep their content. Until
-        the log entry lands, readers keep seeing the previous version. ``interrupt_after`` stops
-        the publish after that many tables are written, before anything becomes visible."""
-        if mode not in ("append", "replace"):
-            raise ValueError(f"mode must be append or replace, got {mode!r}")
-        state = self._state()
-        written: dict[str, tuple[str, int, str]] = {}
+    def stage(self, tables: dict[str, DataFrame], interrupt_after: int | None = None) -> "Staged":
+        """Write each table's rows into a fresh folder that no reader sees yet. Returns the staged
+        folders, readable for checks before they are committed. ``interrupt_after`` stops after
+        that many tables are written (a failure drill)."""
+        staged = Staged(self)
         for i, (name, df) in enumerate(tables.items()):
             if interrupt_after is not None and i >= interrupt_after:
                 raise LoadInterrupted(f"stopped after {i} of {len(tables)} tables")
             segment = uuid.uuid4().hex
             path = f"{self.root}/data/{name}/{segment}"
             df.write.mode("errorifexists").parquet(path)
-            rows = self.spark.read.parquet(path).count()
-            written[name] = (segment, rows, df.schema.json())
-        version = max([self.version(), 0]) + 1
+            staged.add(name, segment, path, df.schema)
+        return staged
+
+    def commit(self, staged: "Staged", mode: str = "append") -> dict[str, int]:
+        """Make staged tables visible as one new version and return the rows added per table.
+
+        ``mode`` append adds the rows to each table's current content; replace makes them the
+        whole content of each staged table. Tables not staged keep their content."""
+        if mode not in ("append", "replace"):
+            raise ValueError(f"mode must be append or replace, got {mode!r}")
+        state = self._state()
+        version = self.version() + 1
         log_rows = []
-        for name in sorted(set(state) | set(written)):
-            keep = [] if (mode == "replace" and name in written) else state.get(name, {}).get(
-                "segments", []
-            )
-            old_rows = 0 if (mode == "replace" and name in written) else state.get(name, {}).get(
-                "rows", 0
-            )
-            schema_json = written[name][2] if name in written else state[name]["schema"]
-            # Segment row counts are only needed in total, so carried segments keep theirs
-            # folded into the first entry.
-            entries = [(s, 0) for s in keep]
+        for name in sorted(set(state) | set(staged.segments)):
+            replaced = mode == "replace" and name in staged.segments
+            entries = [] if replaced else [(s, 0) for s in state.get(name, {}).get("segments", [])]
             if entries:
-                entries[0] = (entries[0][0], old_rows)
-            if name in written:
-                entries.append((written[name][0], written[name][1]))
-            if not entries:
-                entries = [("", 0)]
-            for segment, rows in entries:
+                # Only totals are needed, so carried segments keep their rows on the first entry.
+                entries[0] = (entries[0][0], state[name]["rows"])
+            if name in staged.segments:
+                entries.append((staged.segments[name], staged.rows(name)))
+            schema_json = staged.schemas[name] if name in staged.segments else state[name]["schema"]
+            for segment, rows in entries or [("", 0)]:
                 log_rows.append((version, name, segment, rows, mode, schema_json))
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_dir
         )
-        return {name: w[1] for name, w in written.items()}
+        return {name: staged.rows(name) for name in staged.segments}
+
+    def publish(
+        self,
+        tables: dict[str, DataFrame],
+        mode: str = "append",
+        interrupt_after: int | None = None,
+    ) -> dict[str, int]:
+        """Stage and commit in one step: all tables become visible together or not at all."""
+        return self.commit(self.stage(tables, interrupt_after), mode)
+
+
+class Staged:
+    """Tables written by one load but not yet visible."""
+
+    def __init__(self, store: VersionedTables):
+        self.store = store
+        self.segments: dict[str, str] = {}
+        self.paths: dict[str, str] = {}
+        self.schemas: dict[str, str] = {}
+        self._rows: dict[str, int] = {}
+
+    def add(self, name: str, segment: str, path: str, schema: StructType) -> None:
+        self.segments[name] = segment
+        self.paths[name] = path
+        self.schemas[name] = schema.json()
+
+    def read(self, name: str) -> DataFrame:
+        schema = StructType.fromJson(json.loads(self.schemas[name]))
+        return self.store.spark.read.schema(schema).parquet(self.paths[name])
+
+    def rows(self, name: str) -> int:
+        if name not in self._rows:
+            self._rows[name] = self.read(name).count()
+        return self._rows[name]
+
+    def discard(self) -> None:
+        """Remove the folders this load staged; they were never visible to readers."""
+        spark = self.store.spark
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths.values():
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths.clear()
+        self.segments.clear()
