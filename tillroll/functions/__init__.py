@@ -5,7 +5,7 @@ from tillroll.functions.columns import (
     key_text,
     outside_int32,
     parse_invoice_ts,
-    parse_invoice_ts_or_fail,
+    with_invoice_time,
     plain_text,
     price_cents,
     price_out_of_range,
@@ -17,7 +17,7 @@ __all__ = [
     "key_text",
     "outside_int32",
     "parse_invoice_ts",
-    "parse_invoice_ts_or_fail",
+    "with_invoice_time",
     "plain_text",
     "price_cents",
     "price_out_of_range",

@@ -3,7 +3,7 @@ whole-stage code generation and never ship rows to Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.schema import INT32_MAX, INT32_MIN, PRICE_MAX
@@ -14,35 +14,41 @@ US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def parse_invoice_ts(c: Column) -> Column:
-    """Invoice date text to a zoneless timestamp, or null when the text fits neither format or
-    names no real date or time. No time zone applies, so every local time exists.
-
-    Both formats are first rewritten to "year month day hour minute second" and then built with
-    one try_make_timestamp_ntz, which gives null for a date or time that does not exist; second
-    60, which it would roll into the next minute, is refused."""
+def invoice_time_parts(c: Column) -> Column:
+    """Invoice date text rewritten to an array [year, month, day, hour, minute, second] of digit
+    texts (second may be empty), or null when the text fits neither accepted form."""
     us = F.regexp_replace(c, US_DATE_PATTERN, "$3 $1 $2 $4 $5 $7")
     iso = F.regexp_replace(c, ISO_DATE_PATTERN, "$1 $2 $3 $4 $5 $6")
-    parts = F.split(F.when(c.rlike(US_DATE_PATTERN), us).when(c.rlike(ISO_DATE_PATTERN), iso), " ")
+    return F.split(F.when(c.rlike(US_DATE_PATTERN), us).when(c.rlike(ISO_DATE_PATTERN), iso), " ")
+
+
+def timestamp_from_parts(parts: Column) -> Column:
+    """A zoneless timestamp from invoice_time_parts, or null when the parts name no real date or
+    time. try_make_timestamp_ntz gives null for a date or time that does not exist; second 60,
+    which it would roll into the next minute, is refused."""
     second = F.coalesce(F.nullif(parts[5], F.lit("")), F.lit("0")).cast("int")
-    ts = F.try_make_timestamp_ntz(
-        parts[0].cast("int"),
-        parts[1].cast("int"),
-        parts[2].cast("int"),
-        parts[3].cast("int"),
-        parts[4].cast("int"),
-        second,
-    )
+    ts = F.try_make_timestamp_ntz(*[parts[i].cast("int") for i in range(5)], second)
     return F.when(second < 60, ts)
 
 
-def parse_invoice_ts_or_fail(c: Column) -> Column:
-    """As parse_invoice_ts, but the job fails with an error quoting the text it cannot read."""
-    ts = parse_invoice_ts(c)
-    return F.when(
-        c.isNotNull() & ts.isNull(),
-        F.raise_error(F.concat(F.lit("invoice date is not a real time: '"), c, F.lit("'"))),
-    ).otherwise(ts)
+def parse_invoice_ts(c: Column) -> Column:
+    """Invoice date text to a zoneless timestamp, or null when the text fits neither format or
+    names no real date or time. No time zone applies, so every local time exists.
+
+    The parts array is bound once as a lambda variable, so each row's text is matched and
+    rewritten once however often the optimizer copies this expression into filters."""
+    return F.transform(F.array(invoice_time_parts(c)), timestamp_from_parts)[0]
+
+
+def with_invoice_time(df: DataFrame, source: str, target: str, fail_on_bad: bool = False) -> DataFrame:
+    """Add ``target``, the timestamp read from the text column ``source``. With ``fail_on_bad``
+    the job fails with an error quoting any non-null text that names no real time."""
+    out = df.withColumn(target, parse_invoice_ts(F.col(source)))
+    if fail_on_bad:
+        bad = F.col(source).isNotNull() & F.col(target).isNull()
+        message = F.concat(F.lit("invoice date is not a real time: '"), F.col(source), F.lit("'"))
+        out = out.withColumn(target, F.when(bad, F.raise_error(message)).otherwise(F.col(target)))
+    return out
 
 
 def is_corrupt(description: Column, unit_price: Column) -> Column:

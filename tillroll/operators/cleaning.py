@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import is_corrupt, parse_invoice_ts, parse_invoice_ts_or_fail
+from tillroll.functions import is_corrupt, with_invoice_time
 from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
 
 
@@ -74,19 +74,16 @@ def dedup_rows(rows: DataFrame, columns: list[str] | None = None, order: str = "
 
 
 def with_invoice_ts(rows: DataFrame, fail_on_bad: bool = True) -> DataFrame:
-    """Replace invoice_date text by invoice_ts. With ``fail_on_bad`` the job fails on text that
-    names no real time, quoting it; otherwise such rows get a null timestamp."""
-    parse = parse_invoice_ts_or_fail if fail_on_bad else parse_invoice_ts
-    cols = [
-        parse(F.col("invoice_date")).alias("invoice_ts") if c == "invoice_date" else F.col(c)
-        for c in rows.columns
-    ]
-    return rows.select(*cols)
+    """Replace invoice_date text by invoice_ts, keeping the column position. With
+    ``fail_on_bad`` the job fails on text that names no real time, quoting it; otherwise such
+    rows get a null timestamp."""
+    parsed = with_invoice_time(rows, "invoice_date", "invoice_ts", fail_on_bad)
+    return parsed.select(*["invoice_ts" if c == "invoice_date" else c for c in rows.columns])
 
 
 def parse_invoice_dates(raw: DataFrame) -> DataFrame:
     """(row_id, invoice_ts) for every raw row; fails on text that names no real time."""
-    return raw.select("row_id", parse_invoice_ts_or_fail(F.col("invoice_date")).alias("invoice_ts"))
+    return with_invoice_ts(raw.select("row_id", "invoice_date")).select("row_id", "invoice_ts")
 
 
 def clean_transactions(raw: DataFrame, order: str = "row_id") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import (
     key_text,
     outside_int32,
-    parse_invoice_ts,
+    with_invoice_time,
     plain_text,
     price_out_of_range,
 )
@@ -100,14 +100,16 @@ def quarantine_reason(
     return (
         F.when(customer_id.isNull(), F.lit("null_customer"))
         .when(unit_price.isNull(), F.lit("null_price"))
-        .when(parse_invoice_ts(invoice_date).isNull(), F.lit("bad_date"))
+        .when(F.col("_parsed_ts").isNull(), F.lit("bad_date"))
         .when(F.coalesce(too_long, F.lit(False)), F.lit("long_text"))
         .when(outside_int32(customer_id) | price_out_of_range(unit_price), F.lit("out_of_range"))
     )
 
 
 def with_quarantine_reason(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(
+    """Add the quarantine reason column; the invoice date is parsed once per row."""
+    parsed = with_invoice_time(raw, "invoice_date", "_parsed_ts")
+    return parsed.withColumn(
         "reason",
         quarantine_reason(
             F.col("customer_id"),
@@ -117,7 +119,7 @@ def with_quarantine_reason(raw: DataFrame) -> DataFrame:
             F.col("stock_code"),
             F.col("country"),
         ),
-    )
+    ).drop("_parsed_ts")
 
 
 def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import checks, cleaning
 from tillroll.operators import normalize as norm
 from tillroll.schema import QUARANTINE_SCHEMA, STORED_TABLES
-from tillroll.session import new_work_dir, shared_dir
+from tillroll.session import materialize, new_work_dir, shared_dir
 from tillroll.sources.csv_text import parse_csv_lines, read_delimited, write_delimited
 from tillroll.sources.tables import read_raw_lines, read_shop_tables, read_table
 from tillroll.sources.versioned import LoadInterrupted, VersionedTables
@@ -55,7 +55,7 @@ def load_strict(raw: DataFrame, store: VersionedTables, mode: str = "append") ->
 
     Returns one row per table and rule: violations and rows_written (0 everywhere when
     anything is violated)."""
-    tables = batch_tables(cleaning.clean_transactions(raw))
+    tables = batch_tables(materialize(cleaning.clean_transactions(raw)))
     staged = store.stage(tables)
     stored = _stored(store) if mode == "append" else None
     report = checks.validate_batch({n: staged.read(n) for n in SHOP_NAMES}, stored).collect()
@@ -78,7 +78,7 @@ def quarantine_batch(raw: DataFrame, order: str = "row_id") -> dict[str, DataFra
     """The four stored-form tables from the rows fit to store, plus the set-aside rows with
     their reason as a fifth table, quarantine."""
     kept, held = norm.split_quarantine(raw)
-    tables = batch_tables(cleaning.clean_transactions(kept, order), order)
+    tables = batch_tables(materialize(cleaning.clean_transactions(kept, order)), order)
     tables["quarantine"] = held
     return tables
 
@@ -291,7 +291,7 @@ def merge_into_shop_job(spark: SparkSession, tables_dir: str, store_dir: str | N
     store = VersionedTables(spark, store_dir or new_work_dir(spark, "merge-shop"))
     seed_from_shop(spark, tables_dir, store)
     kept, _ = norm.split_quarantine(read_raw_lines(spark, tables_dir))
-    batch = batch_tables(cleaning.clean_transactions(kept))
+    batch = batch_tables(materialize(cleaning.clean_transactions(kept)))
     return merge_new_keys(batch, store, KEYS)
 
 
@@ -313,7 +313,7 @@ def csv_batch_load(lines: DataFrame, store: VersionedTables) -> DataFrame:
     parsed = parse_csv_lines(lines).checkpoint(eager=True)
     rows = parsed.withColumn("row_id", F.struct("file_name", "line_no"))
     kept, held = norm.split_quarantine(rows)
-    tables = batch_tables(cleaning.clean_transactions(kept.drop("file_name", "line_no")))
+    tables = batch_tables(materialize(cleaning.clean_transactions(kept.drop("file_name", "line_no"))))
     tables["quarantine"] = held.select(
         "file_name", "line_no", *[c for c in held.columns if c not in ("file_name", "line_no", "row_id")]
     )

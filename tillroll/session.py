@@ -64,3 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate feeds several outputs (the cleaned rows feed four tables): the
+    work is not repeated per output, and a lost executor re-reads the checkpoint instead of
+    recomputing from the raw files."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
