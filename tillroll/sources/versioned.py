@@ -11,9 +11,11 @@ rewritten, which is what makes the previous version stay readable while a load r
 Layout below ``root``::
 
     data/<table>/<segment id>/part-*.parquet
-    _log/part-*.parquet   rows: (version, table_name, segment, rows, mode, schema_json)
+    _log/part-*.parquet   rows: (version, table_name, segment, rows, mode, schema_json, txn)
 
-One writer at a time is assumed per root.
+A commit may carry a transaction tag (a streaming query's name and micro-batch id); a commit
+whose tag is already in the log is skipped, so a micro-batch replayed after a failure is
+written once. One writer at a time is assumed per root.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql.types import StructType
 
 LOG_SCHEMA = (
     "version bigint, table_name string, segment string, rows bigint, mode string, "
-    "schema_json string"
+    "schema_json string, txn string"
 )
 
 
@@ -105,13 +107,25 @@ class VersionedTables:
             staged.add(name, segment, path, df.schema)
         return staged
 
-    def commit(self, staged: "Staged", mode: str = "append") -> dict[str, int]:
+    def has_txn(self, txn: str) -> bool:
+        """Whether a commit tagged ``txn`` is already in the log."""
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+        except AnalysisException:
+            return False
+        return not log.where(log.txn == txn).isEmpty()
+
+    def commit(self, staged: "Staged", mode: str = "append", txn: str | None = None) -> dict[str, int]:
         """Make staged tables visible as one new version and return the rows added per table.
 
         ``mode`` append adds the rows to each table's current content; replace makes them the
-        whole content of each staged table. Tables not staged keep their content."""
+        whole content of each staged table. Tables not staged keep their content. A commit
+        tagged with a ``txn`` already in the log is skipped and its staged folders removed."""
         if mode not in ("append", "replace"):
             raise ValueError(f"mode must be append or replace, got {mode!r}")
+        if txn is not None and self.has_txn(txn):
+            staged.discard()
+            return {}
         state = self._state()
         version = self.version() + 1
         log_rows = []
@@ -125,7 +139,7 @@ class VersionedTables:
                 entries.append((staged.segments[name], staged.rows(name)))
             schema_json = staged.schemas[name] if name in staged.segments else state[name]["schema"]
             for segment, rows in entries or [("", 0)]:
-                log_rows.append((version, name, segment, rows, mode, schema_json))
+                log_rows.append((version, name, segment, rows, mode, schema_json, txn))
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_dir
         )
@@ -136,9 +150,12 @@ class VersionedTables:
         tables: dict[str, DataFrame],
         mode: str = "append",
         interrupt_after: int | None = None,
+        txn: str | None = None,
     ) -> dict[str, int]:
         """Stage and commit in one step: all tables become visible together or not at all."""
-        return self.commit(self.stage(tables, interrupt_after), mode)
+        if txn is not None and self.has_txn(txn):
+            return {}
+        return self.commit(self.stage(tables, interrupt_after), mode, txn)
 
 
 class Staged:
