@@ -168,11 +168,19 @@ def item_neighbours(
     join against the whole catalog. The ranking of a seed's list does not depend on top_n, so
     the list for a smaller size is a prefix of this one. ``units`` is sim in units of 1e-12.
     """
-    if top_n <= 0:
-        schema = "seed string, nb_rank int, cand string, sim double, co bigint, units bigint"
-        return purchased.sparkSession.createDataFrame([], schema)
     buyers = item_buyers(purchased)
     scored = cosine(item_cooccurrence(purchased, seeds, basket_chunk), buyers)
+    return rank_neighbours(scored, buyers, top_n, seeds)
+
+
+def rank_neighbours(
+    scored: DataFrame, buyers: DataFrame, top_n: int, seeds: DataFrame | None = None
+) -> DataFrame:
+    """Rank scored pairs (seed, cand, co, sim) into top_n neighbour lists with zero-similarity
+    padding, as item_neighbours describes. ``buyers`` lists every bought item (stock_code)."""
+    if top_n <= 0:
+        schema = "seed string, nb_rank int, cand string, sim double, co bigint, units bigint"
+        return buyers.sparkSession.createDataFrame([], schema)
     by_seed = Window.partitionBy("seed").orderBy(F.col("sim").desc(), F.col("cand"))
     positive = (
         scored.withColumn("_r", F.row_number().over(by_seed))

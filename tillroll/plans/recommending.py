@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import approximate as approx
 from tillroll.operators import recommend as rec
 from tillroll.operators import similarity as sim
 from tillroll.sources.tables import read_table
@@ -185,3 +186,31 @@ def recommend_from_model(spark: SparkSession, model_dir: str, top_n: int = DEFAU
     neighbours per item; equal to recommend_all_customers at the same top_n."""
     store = VersionedTables(spark, model_dir)
     return rec.recommend_all_customers(store.read("purchases"), top_n, store.read("neighbours"))
+
+
+def linked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(customer_id, stock_code) per invoice line, repeats kept: the input of the sketches."""
+    lines = read_table(spark, tables_dir, "shop_invoice_line").select("invoice_no", "stock_code")
+    invoices = read_table(spark, tables_dir, "shop_invoice").select("invoice_no", "customer_id")
+    return lines.join(invoices, "invoice_no").select("customer_id", "stock_code")
+
+
+def approx_item_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per item, from mergeable sketches."""
+    return approx.approx_item_buyers(linked_lines(spark, tables_dir))
+
+
+def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k most-bought items, found from sketches and confirmed by exact counts."""
+    return approx.approx_top_items(linked_lines(spark, tables_dir), k)
+
+
+def approx_item_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Item pairs with cosine similarity of at least the threshold, skipping pairs that cannot
+    reach it."""
+    return approx.approx_item_similarity(shop_purchases(spark, tables_dir), threshold)
+
+
+def approx_recommendations(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Top-N suggestions for every customer from neighbour lists over pruned pairs."""
+    return approx.approx_recommendations(shop_purchases(spark, tables_dir), top_n)
