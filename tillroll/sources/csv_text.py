@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillroll.schema import CSV_HEADER_TO_COLUMN, CSV_NULL_TOKENS, CSV_ROW_SCHEMA
 
@@ -131,5 +131,14 @@ def write_delimited(df: DataFrame, path: str) -> None:
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read pipe-delimited files written by write_delimited back with the table's schema."""
-    return spark.read.options(**DELIMITED_OPTIONS).schema(schema).csv(path)
+    """Read pipe-delimited files written by write_delimited back with the table's schema. An
+    empty field in a text column is empty text, as it was written."""
+    df = spark.read.options(**DELIMITED_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.coalesce(F.col(f.name), F.lit("")).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
