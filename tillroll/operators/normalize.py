@@ -131,15 +131,13 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, held
 
 
-# (entity, key columns, attribute, attribute kind) checked for disagreeing values.
-CONFLICT_ATTRIBUTES = [
-    ("customer", ["customer_id"], "country", "string"),
-    ("invoice", ["invoice_no"], "customer_id", "long"),
-    ("invoice", ["invoice_no"], "invoice_ts", "timestamp"),
-    ("product", ["stock_code"], "unit_price", "double"),
-    ("product", ["stock_code"], "description", "string"),
-    ("invoice_details", ["invoice_no", "stock_code"], "quantity", "int"),
-]
+# Per entity: key columns and the (attribute, kind) pairs checked for disagreeing values.
+CONFLICT_ATTRIBUTES = {
+    "customer": (["customer_id"], [("country", "string")]),
+    "invoice": (["invoice_no"], [("customer_id", "long"), ("invoice_ts", "timestamp")]),
+    "product": (["stock_code"], [("unit_price", "double"), ("description", "string")]),
+    "invoice_details": (["invoice_no", "stock_code"], [("quantity", "int")]),
+}
 
 
 def key_conflicts(cleaned: DataFrame, order: str = "row_id") -> DataFrame:
@@ -147,15 +145,18 @@ def key_conflicts(cleaned: DataFrame, order: str = "row_id") -> DataFrame:
 
     One row per (entity, key, attribute) with more than one distinct value, null counting as a
     value: kept_value (the value of the first row, as text), distinct_values and row_count.
-    Per key: one aggregation with map-side combining, so a hot key costs no more than others."""
+    One aggregation per entity covers all its attributes; per key it is combined map-side, so a
+    hot key costs no more than others."""
     parts = []
-    for entity, keys, attribute, kind in CONFLICT_ATTRIBUTES:
-        a = F.col(attribute)
-        grouped = cleaned.groupBy(*keys).agg(
-            (F.count_distinct(a) + F.max(a.isNull().cast("int"))).alias("distinct_values"),
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(F.struct(F.col(order), a.alias("v"))).alias("_first"),
-        )
+    for entity, (keys, attributes) in CONFLICT_ATTRIBUTES.items():
+        aggs = [F.count(F.lit(1)).alias("row_count")]
+        for attribute, _ in attributes:
+            a = F.col(attribute)
+            aggs.append(
+                (F.count_distinct(a) + F.max(a.isNull().cast("int"))).alias(f"_n_{attribute}")
+            )
+        aggs.append(F.min(F.struct(order, *[a for a, _ in attributes])).alias("_first"))
+        grouped = cleaned.groupBy(*keys).agg(*aggs)
         kt = (
             F.when(F.col(keys[0]).isNull(), F.lit(None).cast("string")).otherwise(
                 key_text(*[F.col(k) for k in keys])
@@ -163,14 +164,15 @@ def key_conflicts(cleaned: DataFrame, order: str = "row_id") -> DataFrame:
             if len(keys) == 1
             else key_text(*[F.col(k) for k in keys])
         )
-        parts.append(
-            grouped.where(F.col("distinct_values") > 1).select(
-                F.lit(entity).alias("entity"),
-                kt.alias("key_text"),
-                F.lit(attribute).alias("attribute"),
-                plain_text(F.col("_first.v"), kind).alias("kept_value"),
-                F.col("distinct_values").cast("long").alias("distinct_values"),
-                F.col("row_count").cast("long").alias("row_count"),
+        for attribute, kind in attributes:
+            parts.append(
+                grouped.where(F.col(f"_n_{attribute}") > 1).select(
+                    F.lit(entity).alias("entity"),
+                    kt.alias("key_text"),
+                    F.lit(attribute).alias("attribute"),
+                    plain_text(F.col(f"_first.{attribute}"), kind).alias("kept_value"),
+                    F.col(f"_n_{attribute}").cast("long").alias("distinct_values"),
+                    F.col("row_count").cast("long").alias("row_count"),
+                )
             )
-        )
     return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import checks, cleaning
 from tillroll.operators import normalize as norm
+from tillroll.session import materialize
 from tillroll.sources.tables import read_raw_lines, read_shop_tables
 
 
@@ -47,12 +48,20 @@ def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_transactions(read_raw_lines(spark, tables_dir))
 
 
-def normalized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return norm.normalize(cleaning.clean_transactions(read_raw_lines(spark, tables_dir)))
+def cleaned_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned feed, computed once and checkpointed: the jobs below derive several tables
+    or checks from it, and each would otherwise repeat the dedup shuffle."""
+    return materialize(cleaning.clean_transactions(read_raw_lines(spark, tables_dir)))
 
 
-def stored_form(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return norm.store_casts(normalized_tables(spark, tables_dir))
+def normalized_tables(spark: SparkSession, tables_dir: str, keep: bool = False) -> dict[str, DataFrame]:
+    """The four normalised tables; with ``keep`` each is checkpointed for repeated use."""
+    tables = norm.normalize(cleaned_rows(spark, tables_dir))
+    return {n: materialize(t) for n, t in tables.items()} if keep else tables
+
+
+def stored_form(spark: SparkSession, tables_dir: str, keep: bool = False) -> dict[str, DataFrame]:
+    return norm.store_casts(normalized_tables(spark, tables_dir, keep))
 
 
 def normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +85,12 @@ def dedup_first_by_key(
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile counts and the row count after each cleaning and normalising step."""
     raw = read_raw_lines(spark, tables_dir)
-    return cleaning.cleaning_audit(raw, norm.normalize(cleaning.clean_transactions(raw)))
+    return cleaning.cleaning_audit(raw, norm.normalize(cleaned_rows(spark, tables_dir)))
 
 
 def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys whose cleaned rows disagree, with the value first-wins keeps."""
-    return norm.key_conflicts(cleaning.clean_transactions(read_raw_lines(spark, tables_dir)))
+    return norm.key_conflicts(cleaned_rows(spark, tables_dir))
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,5 +126,5 @@ def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four stored-table rules over the normalised feed against the shop tables."""
     return checks.validate_batch(
-        stored_form(spark, tables_dir), read_shop_tables(spark, tables_dir)
+        stored_form(spark, tables_dir, keep=True), read_shop_tables(spark, tables_dir)
     )

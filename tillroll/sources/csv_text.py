@@ -36,15 +36,15 @@ CSV_OPTIONS = {
 
 
 def _split(line: Column) -> Column:
+    """The fields of one CSV line as an array of text, exactly as written."""
     schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
     return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
-    pos = F.array_position(header, F.lit(name))
-    value = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
-    return F.when(~(value.isin(CSV_NULL_TOKENS) | (value == F.lit(""))), value)
+def _present(value: Column) -> Column:
+    """The field, or null when it is empty or a null token (exact match, nothing trimmed)."""
+    return F.when(~value.isin(CSV_NULL_TOKENS + [""]), value)
 
 
 def _whole_number(text: Column) -> Column:
@@ -58,19 +58,26 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Typed rows from CSV text lines (file_name, line_no, line): one row per data line,
     repeated lines included, with the CSV_ROW_SCHEMA columns.
 
-    Headers are one row per file and are joined to the data lines by file name; the join is
-    keyed by file, and no file's lines pass through a single task together with other files'
-    unless the planner chooses so from measured sizes."""
+    Each file's header is reduced to the position of every known column, one small row per
+    file, and joined to that file's data lines; a data line's values are then picked by
+    position, so the per-line work is one CSV split and eight array lookups."""
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", _split(F.col("line")).alias("_header")
     )
+    positions = headers.select(
+        "file_name",
+        *[
+            F.array_position(F.col("_header"), F.lit(header)).cast("int").alias(f"_pos_{col}")
+            for header, col in CSV_HEADER_TO_COLUMN.items()
+        ],
+    )
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _split(F.col("line")).alias("_fields")
     )
-    joined = data.join(headers, "file_name", "left")
+    joined = data.join(positions, "file_name", "left")
     raw = {
-        col: _field(F.col("_fields"), F.col("_header"), header)
-        for header, col in CSV_HEADER_TO_COLUMN.items()
+        col: _present(F.get(F.col("_fields"), F.col(f"_pos_{col}") - 1))
+        for col in CSV_HEADER_TO_COLUMN.values()
     }
     typed = {
         "invoice_no": raw["invoice_no"],
