@@ -26,17 +26,26 @@ SEED_CHUNK = 200_000
 
 
 def candidate_scores(
-    purchased: DataFrame, neighbours: DataFrame, targets: DataFrame, seed_chunk: int = SEED_CHUNK
+    purchased: DataFrame,
+    neighbours: DataFrame,
+    targets: DataFrame | int,
+    seed_chunk: int = SEED_CHUNK,
 ) -> DataFrame:
     """(customer_id, top_n, cand, units, score, first_seed, first_rank, n_seeds) for each target
-    customer's unowned neighbour items.
+    customer's unowned neighbour items. ``targets`` is a frame of (customer_id, top_n), or one
+    top_n for every customer with a purchase.
 
     The join of the targets' purchases to the neighbour lists is keyed by the seed; a best-selling
     seed is spread over several tasks by the customer's hash. Owned items are removed with an
     anti-join keyed by (customer, item), which spreads even the largest basket."""
-    seeds = purchased.join(targets, "customer_id").select(
-        "customer_id", "top_n", F.col("stock_code").alias("seed")
-    )
+    if isinstance(targets, int):
+        seeds = purchased.select(
+            "customer_id", F.lit(targets).alias("top_n"), F.col("stock_code").alias("seed")
+        )
+    else:
+        seeds = purchased.join(targets, "customer_id").select(
+            "customer_id", "top_n", F.col("stock_code").alias("seed")
+        )
     seed_counts = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("rows"))
     hot = hot_keys(seed_counts, "seed", "rows", seed_chunk)
     nb = neighbours.select("seed", "nb_rank", "cand", "sim", "units")
@@ -80,11 +89,17 @@ def rank_candidates(scores: DataFrame) -> DataFrame:
 
 
 def recommend_targets(
-    purchased: DataFrame, targets: DataFrame, max_top_n: int, neighbours: DataFrame | None = None
+    purchased: DataFrame,
+    targets: DataFrame | int,
+    max_top_n: int,
+    neighbours: DataFrame | None = None,
 ) -> DataFrame:
-    """Recommendations for a table of (customer_id, top_n) targets with top_n >= 0; targets
-    without purchases give no rows. ``max_top_n`` bounds the neighbour lists; pass precomputed
-    ``neighbours`` of at least that size to skip the similarity work."""
+    """Recommendations for a table of (customer_id, top_n) targets with top_n >= 0 (or one top_n
+    for every customer); targets without purchases give no rows. ``max_top_n`` bounds the
+    neighbour lists; pass precomputed ``neighbours`` of at least that size to skip the
+    similarity work."""
+    if neighbours is None and isinstance(targets, int):
+        neighbours = item_neighbours(purchased, max_top_n)
     if neighbours is None:
         seeds = purchased.join(targets.select("customer_id").distinct(), "customer_id", "left_semi")
         neighbours = item_neighbours(purchased, max_top_n, seeds=seeds)
@@ -97,10 +112,9 @@ def recommend_all_customers(
     """(customer_id, rec_rank, stock_code, score) for every customer with a purchase."""
     if top_n < 0:
         raise ValueError(f"top_n must be 0 or more, got {top_n}")
-    targets = purchased.select("customer_id").distinct().withColumn("top_n", F.lit(top_n))
     if neighbours is None:
         neighbours = item_neighbours(purchased, top_n)
-    recs = recommend_targets(purchased, targets, top_n, neighbours)
+    recs = recommend_targets(purchased, top_n, top_n, neighbours)
     return recs.select("customer_id", "rec_rank", "stock_code", "score")
 
 

@@ -14,15 +14,19 @@ from tillroll.operators import recommend as rec
 from tillroll.operators import similarity as sim
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import VersionedTables
-from tillroll.session import new_work_dir
+from tillroll.session import materialize, new_work_dir
 
 DEFAULT_TOP_N = 5
 
 
-def shop_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sim.purchases(
+def shop_purchases(spark: SparkSession, tables_dir: str, keep: bool = False) -> DataFrame:
+    """Distinct (customer_id, stock_code) purchases of the shop tables. With ``keep`` they are
+    computed once and checkpointed, for jobs that read them in many branches (pair counting,
+    buyer counts, seeds, owned items)."""
+    purchased = sim.purchases(
         read_table(spark, tables_dir, "shop_invoice"), read_table(spark, tables_dir, "shop_invoice_line")
     )
+    return materialize(purchased) if keep else purchased
 
 
 def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,27 +59,26 @@ def duplicate_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def item_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared-buyer counts of every co-bought ordered item pair."""
-    return sim.item_cooccurrence(shop_purchases(spark, tables_dir))
+    return sim.item_cooccurrence(shop_purchases(spark, tables_dir, keep=True))
 
 
 def item_similarity(spark: SparkSession, tables_dir: str, with_diagonal: bool = False) -> DataFrame:
     """Cosine similarity of every co-bought ordered item pair."""
-    return sim.item_similarity(shop_purchases(spark, tables_dir), with_diagonal)
+    return sim.item_similarity(shop_purchases(spark, tables_dir, keep=True), with_diagonal)
 
 
 def item_neighbours(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each item's top_n most similar other items, padded with zero-similarity items."""
-    return sim.item_neighbours(shop_purchases(spark, tables_dir), top_n).select(
+    return sim.item_neighbours(shop_purchases(spark, tables_dir, keep=True), top_n).select(
         "seed", "nb_rank", "cand", "sim"
     )
 
 
 def candidate_scores(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Every customer's unowned neighbour items with summed similarity."""
-    purchased = shop_purchases(spark, tables_dir)
-    targets = purchased.select("customer_id").distinct().withColumn("top_n", F.lit(top_n))
+    purchased = shop_purchases(spark, tables_dir, keep=True)
     neighbours = sim.item_neighbours(purchased, top_n)
-    scores = rec.candidate_scores(purchased, neighbours, targets)
+    scores = rec.candidate_scores(purchased, neighbours, top_n)
     return scores.select("customer_id", "cand", "score", "first_seed", "first_rank", "n_seeds")
 
 
@@ -83,14 +86,14 @@ def recommend_all_customers(
     spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Top-N suggestions for every customer with a purchase."""
-    return rec.recommend_all_customers(shop_purchases(spark, tables_dir), top_n)
+    return rec.recommend_all_customers(shop_purchases(spark, tables_dir, keep=True), top_n)
 
 
 def recommend_customer(
     spark: SparkSession, tables_dir: str, customer_id: int | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Top-N suggestions for one customer (default: the customer with the smallest id)."""
-    purchased = shop_purchases(spark, tables_dir)
+    purchased = shop_purchases(spark, tables_dir, keep=True)
     if customer_id is None:
         customer_id = first_customer(purchased)
     return rec.recommend_customer(purchased, customer_id, top_n)
@@ -115,7 +118,7 @@ def recommendation_report(
     spark: SparkSession, tables_dir: str, customer_id: int | None = None, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """One customer's bought items, then recommended items, with stored descriptions."""
-    purchased = shop_purchases(spark, tables_dir)
+    purchased = shop_purchases(spark, tables_dir, keep=True)
     if customer_id is None:
         customer_id = first_customer(purchased)
     return rec.recommendation_report(
@@ -141,14 +144,14 @@ def unknown_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recommendation request answered in one run, bad requests marked."""
     return rec.recommend_requests(
-        read_table(spark, tables_dir, "rec_requests"), shop_purchases(spark, tables_dir)
+        read_table(spark, tables_dir, "rec_requests"), shop_purchases(spark, tables_dir, keep=True)
     )
 
 
 def similar_items(spark: SparkSession, tables_dir: str, top_n: int = 10) -> DataFrame:
     """Each item's nearest items with shared-buyer counts and descriptions."""
     return rec.similar_items(
-        shop_purchases(spark, tables_dir), read_table(spark, tables_dir, "shop_product"), top_n
+        shop_purchases(spark, tables_dir, keep=True), read_table(spark, tables_dir, "shop_product"), top_n
     )
 
 
@@ -174,7 +177,7 @@ def build_recommender_model(
     two tables, so later runs recommend without redoing the similarity work. Returns the
     neighbour table as stored."""
     model_dir = model_dir or new_work_dir(spark, "recommender-model")
-    purchased = shop_purchases(spark, tables_dir)
+    purchased = shop_purchases(spark, tables_dir, keep=True)
     neighbours = sim.item_neighbours(purchased, top_n)
     store = VersionedTables(spark, model_dir)
     store.publish({"purchases": purchased, "neighbours": neighbours}, mode="replace")
@@ -208,9 +211,9 @@ def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 def approx_item_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
     """Item pairs with cosine similarity of at least the threshold, skipping pairs that cannot
     reach it."""
-    return approx.approx_item_similarity(shop_purchases(spark, tables_dir), threshold)
+    return approx.approx_item_similarity(shop_purchases(spark, tables_dir, keep=True), threshold)
 
 
 def approx_recommendations(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top-N suggestions for every customer from neighbour lists over pruned pairs."""
-    return approx.approx_recommendations(shop_purchases(spark, tables_dir), top_n)
+    return approx.approx_recommendations(shop_purchases(spark, tables_dir, keep=True), top_n)
