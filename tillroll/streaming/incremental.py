@@ -75,14 +75,28 @@ def _txn(name: str, batch_id: int) -> str:
     return f"{name}:{batch_id}"
 
 
+# Every this many micro-batches a handler replaces its logs by their merged content, so a
+# long-running stream keeps a bounded number of folders per table.
+COMPACT_EVERY = 50
+
+
+def _compact_due(batch_id: int, every: int) -> bool:
+    return every > 0 and batch_id % every == every - 1
+
+
 # ---------------------------------------------------------------------------------------------
 # Running null counts.
 # ---------------------------------------------------------------------------------------------
 
 
-def null_profile_handler(store: VersionedTables, name: str = "null_profile") -> BatchHandler:
+def null_profile_handler(
+    store: VersionedTables, name: str = "null_profile", compact_every: int = COMPACT_EVERY
+) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         store.publish({"null_counts": cleaning.null_profile(batch)}, txn=_txn(name, batch_id))
+        if _compact_due(batch_id, compact_every):
+            merged = current_null_profile(store)
+            store.publish({"null_counts": merged}, "replace", txn=_txn(name + "-compact", batch_id))
 
     return handle
 
@@ -98,10 +112,15 @@ def current_null_profile(store: VersionedTables) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def dedup_handler(store: VersionedTables, name: str = "dedup_rows") -> BatchHandler:
+def dedup_handler(
+    store: VersionedTables, name: str = "dedup_rows", compact_every: int = COMPACT_EVERY
+) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners = cleaning.dedup_rows(cleaning.drop_corrupt(batch))
         store.publish({"dedup_log": winners}, txn=_txn(name, batch_id))
+        if _compact_due(batch_id, compact_every):
+            merged = current_dedup_rows(store)
+            store.publish({"dedup_log": merged}, "replace", txn=_txn(name + "-compact", batch_id))
 
     return handle
 
@@ -119,7 +138,9 @@ def current_dedup_rows(store: VersionedTables) -> DataFrame:
 TABLES = list(norm.TABLE_COLUMNS)
 
 
-def clean_load_handler(store: VersionedTables, name: str = "clean_load") -> BatchHandler:
+def clean_load_handler(
+    store: VersionedTables, name: str = "clean_load", compact_every: int = COMPACT_EVERY
+) -> BatchHandler:
     """Per micro-batch: set aside unstorable rows (appended to quarantine), clean the rest, and
     log each table's first row per key within the batch, with its row_id."""
 
@@ -132,6 +153,8 @@ def clean_load_handler(store: VersionedTables, name: str = "clean_load") -> Batc
                 cleaned.select("row_id", *columns), norm.TABLE_KEYS[table]
             )
         store.publish(parts, txn=_txn(name, batch_id))
+        if _compact_due(batch_id, compact_every):
+            compact_clean_load(store, txn=_txn(name + "-compact", batch_id))
 
     return handle
 
@@ -148,18 +171,16 @@ def current_tables(store: VersionedTables) -> dict[str, DataFrame]:
     return out
 
 
-def compact(store: VersionedTables, tables: dict[str, DataFrame]) -> None:
-    """Replace logs by their merged content in one version, so later reads stay cheap."""
-    store.publish(tables, mode="replace")
-
-
-def compact_clean_load(store: VersionedTables) -> None:
+def compact_clean_load(store: VersionedTables, txn: str | None = None) -> None:
+    """Replace the table logs by their merged content in one version, so later reads stay
+    cheap. The merged rows are written to new folders before the switch, so readers never see a
+    partly compacted state."""
     merged = {}
     for table in TABLES:
         merged[f"{table}_log"] = cleaning.first_by(
             store.read(f"{table}_log"), norm.TABLE_KEYS[table]
         )
-    compact(store, merged)
+    store.publish(merged, mode="replace", txn=txn)
 
 
 def current_purchases(store: VersionedTables) -> DataFrame:
