@@ -63,3 +63,18 @@ def test_approximate_recommendations_keep_the_shape(spark):
     owned = recommending.shop_purchases(spark, d)
     assert recs.join(owned, ["customer_id", "stock_code"], "left_semi").isEmpty()
     assert recs.groupBy("customer_id").agg(F.max("rec_rank").alias("m")).where("m > 5").isEmpty()
+
+
+def test_precise_sketch_path_within_bounds(spark):
+    from tillroll.operators import approximate
+
+    d = data_dir("sf0.01")
+    exact = {
+        r["stock_code"]: r["n"]
+        for r in recommending.shop_purchases(spark, d).groupBy("stock_code").agg(F.count("*").alias("n")).collect()
+    }
+    est = approximate.approx_item_buyers(recommending.linked_lines(spark, d), exact_below=10).collect()
+    assert sorted(r["stock_code"] for r in est) == sorted(exact)
+    errors = sorted(abs(r["n_buyers_est"] - exact[r["stock_code"]]) / exact[r["stock_code"]] for r in est)
+    assert errors[-1] <= 0.05
+    assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)

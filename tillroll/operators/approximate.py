@@ -1,9 +1,10 @@
 """Approximate item statistics for catalogs and customer bases too large for exact pair counts.
 
 * Buyer counts per item come from HyperLogLog++ sketches (``approx_count_distinct``), merged
-  map-side, so the distinct (customer, item) pairs are never shuffled.
-* The most-bought items are found from those sketches and then counted exactly, for the few
-  candidates only.
+  map-side: a coarse sketch for every item, exact counts for items with few buyers, and a
+  precise sketch only for the few items with many.
+* The most-bought items are found from the coarse sketches and then counted exactly, for the
+  few candidates only.
 * Similar pairs above a threshold t use an exact bound to skip work: for binary vectors
   sim(i, j) <= sqrt(min(n_i, n_j) / max(n_i, n_j)), so a pair whose buyer counts differ by more
   than a factor 1 / t^2 cannot reach t and is never generated. This prunes the pairs of a best
@@ -28,68 +29,82 @@ from tillroll.operators.similarity import (
 )
 from tillroll.operators.skew import hot_keys, salted_join
 
-# Relative standard deviation of the buyer-count sketches: 2^15 registers per item, a standard
-# error of about 0.6%.
+# Relative standard deviation of the precise buyer-count sketches: 2^15 registers per item, a
+# standard error of about 0.6%. Only items with many buyers get one.
 SKETCH_RSD = 0.008
+# A coarse sketch (512 registers, a few hundred bytes per item) classifies every item first.
+COARSE_RSD = 0.05
+# Items the coarse sketch puts below this are counted exactly: a hash collision moves a small
+# count by a large fraction, and counting a small item exactly costs at most this many pairs.
+EXACT_BELOW = 5000
 
 
-# Items whose estimate is below this are counted exactly: a hash collision moves a small count
-# by a large fraction, and counting a small item exactly costs at most this many pairs.
-EXACT_BELOW = 5000
+def _valid(linked: DataFrame) -> DataFrame:
+    return linked.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
 
 
-def approx_item_buyers(linked: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """(stock_code, n_buyers_est) from invoice lines joined to their customer (customer_id,
-    stock_code, repeats allowed): a sketch per item, merged across partitions; items the sketch
-    puts below EXACT_BELOW buyers are then counted exactly."""
-    valid = linked.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
-    sketched = valid.groupBy("stock_code").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("sketch")
+def _coarse(linked: DataFrame) -> DataFrame:
+    return _valid(linked).groupBy("stock_code").agg(
+        F.approx_count_distinct("customer_id", COARSE_RSD).cast("double").alias("coarse")
     )
-    small = sketched.where(F.col("sketch") < EXACT_BELOW).select("stock_code")
-    exact = (
-        valid.join(small, "stock_code", "left_semi")
+
+
+def _exact_counts(linked: DataFrame, items: DataFrame, name: str) -> DataFrame:
+    return (
+        _valid(linked)
+        .join(items, "stock_code", "left_semi")
         .select("stock_code", "customer_id")
         .distinct()
         .groupBy("stock_code")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact"))
+        .agg(F.count(F.lit(1)).cast("double").alias(name))
     )
-    return sketched.join(exact, "stock_code", "left").select(
-        "stock_code", F.coalesce(F.col("exact"), F.col("sketch")).alias("n_buyers_est")
+
+
+def approx_item_buyers(
+    linked: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """(stock_code, n_buyers_est) from invoice lines joined to their customer (customer_id,
+    stock_code, repeats allowed).
+
+    A coarse sketch per item sorts items into small and large. Small items are counted exactly
+    (their distinct pairs are few by definition); large items, of which there are at most
+    distinct pairs / EXACT_BELOW, get a precise sketch computed over their lines only, so the
+    large sketch buffers exist for few items. No item's pairs are shuffled whole."""
+    coarse = _coarse(linked)
+    small = coarse.where(F.col("coarse") < exact_below).select("stock_code")
+    large = coarse.where(F.col("coarse") >= exact_below).select("stock_code")
+    exact = _exact_counts(linked, small, "n_buyers_est")
+    precise = (
+        _valid(linked)
+        .join(large, "stock_code", "left_semi")
+        .groupBy("stock_code")
+        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("n_buyers_est"))
     )
+    return exact.unionByName(precise)
 
 
-def approx_top_items(linked: DataFrame, k: int = 100, margin: float = 0.9) -> DataFrame:
+def approx_top_items(linked: DataFrame, k: int = 100, margin: float = 0.7) -> DataFrame:
     """(top_rank, stock_code, buyers_est) for the k items with the most buyers.
 
-    Sketch estimates pick the candidates (every item whose estimate is at least ``margin``
-    times the k-th largest); the candidates' buyers are then counted exactly, and the top k by
-    that count (ties by code) are returned."""
+    Coarse sketch estimates pick the candidates (every item whose estimate is at least
+    ``margin`` times the k-th largest, a margin far wider than the sketch error); the
+    candidates' buyers are then counted exactly, and the top k by that count (ties by code) are
+    returned."""
+    empty = "top_rank int, stock_code string, buyers_est double"
     if k <= 0:
-        return linked.sparkSession.createDataFrame(
-            [], "top_rank int, stock_code string, buyers_est double"
-        )
-    estimates = approx_item_buyers(linked)
-    kth = (
-        estimates.orderBy(F.col("n_buyers_est").desc()).limit(k).agg(F.min("n_buyers_est")).collect()[0][0]
-    )
+        return linked.sparkSession.createDataFrame([], empty)
+    estimates = _coarse(linked)
+    kth = estimates.orderBy(F.col("coarse").desc()).limit(k).agg(F.min("coarse")).collect()[0][0]
     if kth is None:
-        return linked.sparkSession.createDataFrame(
-            [], "top_rank int, stock_code string, buyers_est double"
-        )
-    candidates = estimates.where(F.col("n_buyers_est") >= F.lit(kth * margin)).select("stock_code")
-    exact = (
-        linked.join(candidates, "stock_code", "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .select("stock_code", "customer_id")
-        .distinct()
-        .groupBy("stock_code")
-        .agg(F.count(F.lit(1)).cast("double").alias("buyers_est"))
-    )
+        return linked.sparkSession.createDataFrame([], empty)
+    candidates = estimates.where(F.col("coarse") >= F.lit(kth * margin)).select("stock_code")
+    exact = _exact_counts(linked, candidates, "buyers_est")
     top = exact.orderBy(F.col("buyers_est").desc(), F.col("stock_code")).limit(k)
     # The ranking window runs over the k rows left after the limit.
     order = Window.orderBy(F.col("buyers_est").desc(), F.col("stock_code"))
-    return top.select(F.row_number().over(order).cast("int").alias("top_rank"), "stock_code", "buyers_est")
+    return top.select(
+        F.row_number().over(order).cast("int").alias("top_rank"), "stock_code", "buyers_est"
+    )
 
 
 def pruned_pairs(
