@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from tillroll.operators.similarity import item_neighbours, purchases
 from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.session import materialize
 
 # A seed bought by more customers than this has its rows spread over several join tasks.
 SEED_CHUNK = 200_000
@@ -261,7 +262,9 @@ def holdout_hit_rate(
     evaluated customers) and relevant (those rows naming one of the customer's new items)."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
     time_col = "invoice_date" if "invoice_date" in invoice.columns else "invoice_ts"
-    train = purchases(invoice.where(F.col(time_col) < cut), lines)
+    # Training purchases feed the pair counts, the seeds, the owned items and the evaluation,
+    # so they are computed once.
+    train = materialize(purchases(invoice.where(F.col(time_col) < cut), lines))
     test = purchases(invoice.where(~(F.col(time_col) < cut)), lines)
     new_items = test.join(train, ["customer_id", "stock_code"], "left_anti").join(
         train.select("customer_id").distinct(), "customer_id", "left_semi"
