@@ -19,6 +19,8 @@ from tillroll.schema import CSV_HEADER_TO_COLUMN, CSV_NULL_TOKENS, CSV_ROW_SCHEM
 # Fields read per line; lines with more are cut to this width, which is well above the eight
 # columns of an upload.
 MAX_FIELDS = 12
+# Files whose header positions are broadcast to the data lines at most (one small row each).
+BROADCAST_FILES = 200_000
 # A text that never occurs in a field, handed to the CSV parser as its null marker so that it
 # returns every field as text and the null rules below stay in one place.
 _NO_NULL = "\u0000\u0001"
@@ -74,6 +76,10 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", _split(F.col("line")).alias("_fields")
     )
+    # One small row per file. Broadcast it when the count proves it small, so a large file's
+    # lines are never gathered into one join task; beyond the bound, a shuffle join.
+    if positions.count() <= BROADCAST_FILES:
+        positions = F.broadcast(positions)
     joined = data.join(positions, "file_name", "left")
     raw = {
         col: _present(F.get(F.col("_fields"), F.col(f"_pos_{col}") - 1))
