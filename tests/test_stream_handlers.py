@@ -52,3 +52,19 @@ def test_dedup_and_null_profile_handlers(spark, tmp_path):
         nulls(part, i)
     assert same(inc.current_dedup_rows(store), cleaning.dedup_rows(cleaning.drop_corrupt(raw)))
     assert same(inc.current_null_profile(store), cleaning.null_profile(raw))
+
+
+def test_incremental_cooccurrence_matches_batch(spark, tmp_path):
+    from tillroll.operators.similarity import item_cooccurrence, purchases
+
+    raw, parts = batches(spark, "odd")
+    store = VersionedTables(spark, str(tmp_path / "co"))
+    handle = inc.cooccurrence_handler(store, "co", compact_every=3)
+    for i, part in enumerate(parts):
+        handle(part, i)
+        if i == 1:
+            handle(part, i)
+    reference = VersionedTables(spark, str(tmp_path / "ref"))
+    loading.load_with_quarantine(raw, reference)
+    expected = item_cooccurrence(purchases(reference.read("invoice"), reference.read("invoice_details")))
+    assert same(inc.current_cooccurrence(store), expected)

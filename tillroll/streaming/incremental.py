@@ -145,32 +145,55 @@ def clean_load_handler(
     log each table's first row per key within the batch, with its row_id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept, held = norm.split_quarantine(batch)
-        cleaned = cleaning.clean_transactions(kept)
-        parts = {"quarantine": held}
-        for table, columns in norm.TABLE_COLUMNS.items():
-            parts[f"{table}_log"] = cleaning.first_by(
-                cleaned.select("row_id", *columns), norm.TABLE_KEYS[table]
-            )
-        store.publish(parts, txn=_txn(name, batch_id))
+        store.publish(clean_load_parts(batch), txn=_txn(name, batch_id))
         if _compact_due(batch_id, compact_every):
             compact_clean_load(store, txn=_txn(name + "-compact", batch_id))
 
     return handle
 
 
-def current_tables(store: VersionedTables) -> dict[str, DataFrame]:
+def clean_load_parts(batch: DataFrame) -> dict[str, DataFrame]:
+    """One micro-batch's log rows: its set-aside rows, and per table the first row per key
+    within the batch (with its row_id)."""
+    kept, held = norm.split_quarantine(batch)
+    cleaned = cleaning.clean_transactions(kept)
+    parts = {"quarantine": held}
+    for table, columns in norm.TABLE_COLUMNS.items():
+        parts[f"{table}_log"] = cleaning.first_by(
+            cleaned.select("row_id", *columns), norm.TABLE_KEYS[table]
+        )
+    return parts
+
+
+def current_tables(
+    store: VersionedTables, extra: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """customer, invoice, product and invoice_details in stored form, merged from the logs,
-    plus quarantine."""
+    plus quarantine. ``extra`` adds not yet published log rows (a micro-batch's parts)."""
+    logs = _logs(store, extra)
     tables = {}
     for table, columns in norm.TABLE_COLUMNS.items():
-        merged = cleaning.first_by(store.read(f"{table}_log"), norm.TABLE_KEYS[table])
+        merged = cleaning.first_by(logs[f"{table}_log"], norm.TABLE_KEYS[table])
         tables[table] = merged.select(*columns)
     out = norm.store_casts(tables)
-    out["quarantine"] = store.read("quarantine")
+    out["quarantine"] = logs["quarantine"]
     return out
 
 
+def _logs(store: VersionedTables, extra: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
+    present = set(store.tables())
+    names = [f"{t}_log" for t in TABLES] + ["quarantine"]
+    logs = {}
+    for name in names:
+        parts = []
+        if name in present:
+            parts.append(store.read(name))
+        if extra and name in extra:
+            parts.append(extra[name])
+        logs[name] = reduce(DataFrame.unionByName, parts)
+    return logs
+
+
 def compact_clean_load(store: VersionedTables, txn: str | None = None) -> None:
     """Replace the table logs by their merged content in one version, so later reads stay
     cheap. The merged rows are written to new folders before the switch, so readers never see a
@@ -183,11 +206,13 @@ def compact_clean_load(store: VersionedTables, txn: str | None = None) -> None:
     store.publish(merged, mode="replace", txn=txn)
 
 
-def current_purchases(store: VersionedTables) -> DataFrame:
+def current_purchases(
+    store: VersionedTables, extra: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Distinct (customer_id, stock_code) of the current invoice and invoice_details tables: a
     line belongs to the customer of its invoice's first row, so a late row with a smaller row_id
     can move an invoice's lines to another customer."""
-    tables = current_tables(store)
+    tables = current_tables(store, extra)
     lines = tables["invoice_details"].select("invoice_no", "stock_code")
     invoices = tables["invoice"].select("invoice_no", "customer_id")
     return (
@@ -198,9 +223,63 @@ def current_purchases(store: VersionedTables) -> DataFrame:
     )
 
 
+def cooccurrence_handler(
+    store: VersionedTables, name: str = "cooccurrence", compact_every: int = COMPACT_EVERY
+) -> BatchHandler:
+    """Clean-load handling plus exact, incremental shared-buyer counts.
+
+    Only customers the micro-batch can affect are looked at: those on its rows, and the
+    previous owners of its invoices (a late first row can move an invoice to another customer).
+    Their pair counts before and after the batch become +1/-1 deltas per (seed, cand), logged in
+    the same commit as the batch's rows, so a replayed batch adds neither twice. The pair work
+    per batch grows with the affected customers' baskets, not with all customers."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        txn = _txn(name, batch_id)
+        if store.has_txn(txn):
+            return
+        parts = clean_load_parts(batch)
+        present = set(store.tables())
+        batch_customers = batch.where(F.col("customer_id").isNotNull()).select("customer_id")
+        if "invoice_log" in present:
+            before = current_purchases(store)
+            old_owners = (
+                current_tables(store)["invoice"]
+                .join(batch.select("invoice_no").distinct(), "invoice_no", "left_semi")
+                .where(F.col("customer_id").isNotNull())
+                .select("customer_id")
+            )
+            affected = batch_customers.unionByName(old_owners).distinct()
+        else:
+            before = None
+            affected = batch_customers.distinct()
+        after = current_purchases(store, parts).join(affected, "customer_id", "left_semi")
+        delta = item_cooccurrence(after).withColumn("co", F.col("co").cast("long"))
+        if before is not None:
+            removed = item_cooccurrence(before.join(affected, "customer_id", "left_semi"))
+            delta = delta.unionByName(removed.withColumn("co", -F.col("co").cast("long")))
+        parts["co_log"] = (
+            delta.groupBy("seed", "cand").agg(F.sum("co").alias("co")).where(F.col("co") != 0)
+        )
+        store.publish(parts, txn=txn)
+        if _compact_due(batch_id, compact_every):
+            merged = {f"{t}_log": cleaning.first_by(store.read(f"{t}_log"), norm.TABLE_KEYS[t]) for t in TABLES}
+            merged["co_log"] = current_cooccurrence(store)
+            store.publish(merged, mode="replace", txn=_txn(name + "-compact", batch_id))
+
+    return handle
+
+
 def current_cooccurrence(store: VersionedTables) -> DataFrame:
-    """Shared-buyer counts of item pairs over the current purchases."""
-    return item_cooccurrence(current_purchases(store))
+    """Shared-buyer counts of item pairs: the sum of the logged deltas, pairs at 0 absent."""
+    if "co_log" not in set(store.tables()):
+        return item_cooccurrence(current_purchases(store))
+    log = store.read("co_log")
+    return (
+        log.groupBy("seed", "cand")
+        .agg(F.sum("co").cast("long").alias("co"))
+        .where(F.col("co") > 0)
+    )
 
 
 def recommendations_handler(
@@ -254,7 +333,9 @@ def stacked_counts(tables: dict[str, DataFrame]) -> DataFrame:
 __all__ = [
     "RAW_COLUMNS",
     "clean_load_handler",
+    "clean_load_parts",
     "compact_clean_load",
+    "cooccurrence_handler",
     "csv_scan_handler",
     "csv_upload_stream",
     "current_cooccurrence",
