@@ -68,3 +68,18 @@ def test_incremental_cooccurrence_matches_batch(spark, tmp_path):
     loading.load_with_quarantine(raw, reference)
     expected = item_cooccurrence(purchases(reference.read("invoice"), reference.read("invoice_details")))
     assert same(inc.current_cooccurrence(store), expected)
+
+
+def test_stream_recommendations_match_batch(spark, tmp_path):
+    from tillroll.operators.recommend import recommend_all_customers
+    from tillroll.operators.similarity import purchases
+
+    raw, parts = batches(spark, "sf0.001", groups=3)
+    store = VersionedTables(spark, str(tmp_path / "recs"))
+    handle = inc.recommendations_handler(store, 5, "recs")
+    for i, part in enumerate(parts):
+        handle(part, i)
+    reference = VersionedTables(spark, str(tmp_path / "ref"))
+    loading.load_with_quarantine(raw, reference)
+    bought = purchases(reference.read("invoice"), reference.read("invoice_details"))
+    assert same(store.read("recommendations"), recommend_all_customers(bought, 5))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import cleaning
 from tillroll.operators import normalize as norm
 from tillroll.operators.recommend import recommend_all_customers
-from tillroll.operators.similarity import item_cooccurrence
+from tillroll.operators.similarity import cosine, item_buyers, item_cooccurrence, rank_neighbours
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 from tillroll.sources.csv_text import number_lines, parse_csv_lines
 from tillroll.sources.versioned import VersionedTables
@@ -285,14 +285,22 @@ def current_cooccurrence(store: VersionedTables) -> DataFrame:
 def recommendations_handler(
     store: VersionedTables, top_n: int = 5, name: str = "recommendations"
 ) -> BatchHandler:
-    """Clean-load handling plus, after each micro-batch, a new version of the recommendations
-    table computed from the purchases as they now stand."""
-    load = clean_load_handler(store, name)
+    """Incremental shared-buyer counts (see cooccurrence_handler) plus, after each micro-batch,
+    a new version of the recommendations table. Neighbour lists come from the maintained counts
+    and the current buyer counts, so no pairs are recounted; only the scoring of every
+    customer's candidates is repeated."""
+    update_counts = cooccurrence_handler(store, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load(batch, batch_id)
-        recs = recommend_all_customers(current_purchases(store), top_n)
-        store.publish({"recommendations": recs}, mode="replace", txn=_txn(name + "-recs", batch_id))
+        update_counts(batch, batch_id)
+        txn = _txn(name + "-recs", batch_id)
+        if store.has_txn(txn):
+            return
+        purchased = current_purchases(store)
+        buyers = item_buyers(purchased)
+        neighbours = rank_neighbours(cosine(current_cooccurrence(store), buyers), buyers, top_n)
+        recs = recommend_all_customers(purchased, top_n, neighbours)
+        store.publish({"recommendations": recs}, mode="replace", txn=txn)
 
     return handle
 
