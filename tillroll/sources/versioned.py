@@ -24,7 +24,8 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG_SCHEMA = (
@@ -43,21 +44,31 @@ class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The newest version's log rows, read once and refreshed after this writer's commits.
+        self._latest: list | None = None
 
     @property
     def log_dir(self) -> str:
         return f"{self.root}/_log"
 
     def _log(self) -> list:
+        if self._latest is None:
+            self._latest = self._read_latest()
+        return self._latest
+
+    def _read_latest(self) -> list:
+        """The newest version's log rows, in one job: one row per (table, segment), bounded by
+        the tables and the segments a table keeps between compactions."""
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-            latest = log.agg({"version": "max"}).collect()[0][0]
+            newest = log.agg(F.max("version").alias("_v"))
+            return log.join(newest, log.version == newest._v).drop("_v").collect()
         except AnalysisException:
             return []
-        if latest is None:
-            return []
-        # One row per (table, segment) of the newest version: bounded by the tables and loads.
-        return log.where(log.version == latest).collect()
+
+    def refresh(self) -> None:
+        """Forget the cached state, to see versions committed by another writer."""
+        self._latest = None
 
     def version(self) -> int:
         rows = self._log()
@@ -103,8 +114,9 @@ class VersionedTables:
                 raise LoadInterrupted(f"stopped after {i} of {len(tables)} tables")
             segment = uuid.uuid4().hex
             path = f"{self.root}/data/{name}/{segment}"
-            df.write.mode("errorifexists").parquet(path)
-            staged.add(name, segment, path, df.schema)
+            counted = Observation(f"rows_{segment}")
+            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+            staged.add(name, segment, path, df.schema, int(counted.get["rows"]))
         return staged
 
     def has_txn(self, txn: str) -> bool:
@@ -143,6 +155,7 @@ class VersionedTables:
         self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_dir
         )
+        self._latest = None
         return {name: staged.rows(name) for name in staged.segments}
 
     def publish(
@@ -168,10 +181,11 @@ class Staged:
         self.schemas: dict[str, str] = {}
         self._rows: dict[str, int] = {}
 
-    def add(self, name: str, segment: str, path: str, schema: StructType) -> None:
+    def add(self, name: str, segment: str, path: str, schema: StructType, rows: int) -> None:
         self.segments[name] = segment
         self.paths[name] = path
         self.schemas[name] = schema.json()
+        self._rows[name] = rows
 
     def read(self, name: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self.schemas[name]))
