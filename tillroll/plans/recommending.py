@@ -184,6 +184,14 @@ def build_recommender_model(
     return store.read("neighbours").select("seed", "nb_rank", "cand", "sim")
 
 
+def recommend_from_model_job(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Build and store the model tables from the shop tables, then recommend for every customer
+    from the stored tables alone, as a scheduled refresh followed by serving would."""
+    model_dir = new_work_dir(spark, "recommender-model")
+    build_recommender_model(spark, tables_dir, top_n, model_dir)
+    return recommend_from_model(spark, model_dir, top_n)
+
+
 def recommend_from_model(spark: SparkSession, model_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Recommendations for every customer read from a stored model of at least top_n
     neighbours per item; equal to recommend_all_customers at the same top_n."""
