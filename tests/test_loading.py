@@ -139,3 +139,22 @@ def test_delimited_round_trip_keeps_odd_text(spark, tmp_path):
 def test_export_job_round_trips_the_shop_tables(spark):
     result = loading.export_delimited_job(spark, data_dir("odd")).collect()
     assert len(result) == 4 and all(r["round_trip_equal"] for r in result)
+
+
+def test_csv_batch_load_twice_adds_nothing(spark, tmp_path):
+    from tillroll.sources.tables import read_table
+
+    d = data_dir("sf0.001")
+    store = VersionedTables(spark, str(tmp_path / "shop"))
+    loading.seed_from_shop(spark, d, store)
+    lines = read_table(spark, d, "retail_csv_text")
+    first = {r["table_name"]: r for r in loading.csv_batch_load(lines, store).collect()}
+    assert first["invoice"]["rows_inserted"] > 0 and first["quarantine"]["rows_inserted"] > 0
+    again = loading.csv_batch_load(lines, store).collect()
+    assert all(r["rows_inserted"] == 0 for r in again)
+    for name in loading.SHOP_NAMES:
+        keys = loading.KEYS[name]
+        table = store.read(name)
+        assert table.count() == table.select(*keys).distinct().count()
+    invoices = store.read("invoice").select("invoice_no")
+    assert store.read("invoice_details").join(invoices, "invoice_no", "left_anti").isEmpty()
