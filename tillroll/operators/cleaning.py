@@ -95,24 +95,38 @@ def clean_transactions(raw: DataFrame, order: str = "row_id") -> DataFrame:
     return cleaned.select(*columns)
 
 
-def cleaning_audit(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def cleaning_audit(
+    raw: DataFrame, tables: dict[str, DataFrame], cleaned: DataFrame | None = None
+) -> DataFrame:
     """The counts logged while cleaning and normalising, one row per measure: raw size, nulls per
     column, corrupt rows, the size after each step and the size of each normalised table.
 
     ``tables`` are the normalised tables built from ``raw``. All profile counts come from one
-    aggregation over the feed and the step sizes from one grouping of the corrupt-free rows;
-    each part is turned long and the parts are stacked, so no part waits on another."""
+    aggregation over the feed. The size after dedup is the row count of ``cleaned`` (the
+    cleaned rows, one per kept row) when given, else one grouping of the corrupt-free rows.
+    Each part is turned long and the parts are stacked, so no part waits on another."""
     profile_measures = ["raw_rows"] + [f"null_{c}" for c in RAW_COLUMNS] + ["corrupt_rows"]
     profile = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in RAW_COLUMNS],
         F.count_if(is_corrupt(F.col("description"), F.col("unit_price"))).alias("corrupt_rows"),
     )
-    dups = duplicate_count(drop_corrupt(raw)).select(
-        (F.col("distinct_rows") + F.col("duplicate_rows")).alias("after_corrupt"),
-        "duplicate_rows",
-        F.col("distinct_rows").alias("after_dedup"),
-    )
+    if cleaned is None:
+        dups = duplicate_count(drop_corrupt(raw)).select(
+            (F.col("distinct_rows") + F.col("duplicate_rows")).alias("after_corrupt"),
+            "duplicate_rows",
+            F.col("distinct_rows").alias("after_dedup"),
+        )
+    else:
+        kept = drop_corrupt(raw).agg(F.count(F.lit(1)).alias("after_corrupt"))
+        deduped = cleaned.agg(F.count(F.lit(1)).alias("after_dedup"))
+        dups = _long(kept, ["after_corrupt"]).unionByName(_long(deduped, ["after_dedup"]))
+        dups = dups.groupBy().pivot("measure", ["after_corrupt", "after_dedup"]).agg(F.first("amount"))
+        dups = dups.select(
+            "after_corrupt",
+            (F.col("after_corrupt") - F.col("after_dedup")).alias("duplicate_rows"),
+            "after_dedup",
+        )
     parts = [
         _long(profile, profile_measures),
         _long(dups, ["after_corrupt", "duplicate_rows", "after_dedup"]),

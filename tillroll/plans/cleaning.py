@@ -85,7 +85,8 @@ def dedup_first_by_key(
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile counts and the row count after each cleaning and normalising step."""
     raw = read_raw_lines(spark, tables_dir)
-    return cleaning.cleaning_audit(raw, norm.normalize(cleaned_rows(spark, tables_dir)))
+    cleaned = cleaned_rows(spark, tables_dir)
+    return cleaning.cleaning_audit(raw, norm.normalize(cleaned), cleaned)
 
 
 def key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
