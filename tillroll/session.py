@@ -26,12 +26,14 @@ def build_session(
     app_name: str = "tillroll",
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    max_partition_bytes: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the package defaults.
 
     On a cluster leave ``master`` unset and let the launcher decide. ``shuffle_partitions`` should
     be sized so one shuffle partition stays well inside an executor's memory (about 128-256 MB of
     shuffle data per partition); adaptive execution coalesces small ones afterwards.
+    ``max_partition_bytes`` (for example "256m") sets how much Parquet one scan task reads.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,6 +41,8 @@ def build_session(
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if max_partition_bytes:
+        conf["spark.sql.files.maxPartitionBytes"] = max_partition_bytes
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
