@@ -3,9 +3,13 @@ shared folder where jobs may write their intermediate and versioned tables."""
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Folders written by materialize() in this process.
+_work_tables: list[str] = []
 
 # Settings every job relies on. Adaptive execution re-plans joins from measured shuffle sizes
 # (broadcasting a side only once its real size is known to be small) and splits skewed
@@ -72,11 +76,24 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, as a Parquet table in the shared folder, and read it back.
+
+    Used where one intermediate feeds several outputs: the work is not repeated per output, each
+    output reads only its own columns, and a lost executor re-reads the table instead of
+    recomputing from the raw files. The tables of a run are removed by ``remove_work_tables``,
+    at the latest when the Python process ends."""
+    path = new_work_dir(df.sparkSession, "stage")
+    if not _work_tables:
+        atexit.register(remove_work_tables, df.sparkSession)
+    _work_tables.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    Used where one intermediate feeds several outputs (the cleaned rows feed four tables): the
-    work is not repeated per output, and a lost executor re-reads the checkpoint instead of
-    recomputing from the raw files."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def remove_work_tables(spark: SparkSession) -> None:
+    """Delete the intermediate tables that ``materialize`` wrote in this run. Call it once the
+    results that read them have been written."""
+    while _work_tables and spark.sparkContext._jsc is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_work_tables.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
