@@ -11,7 +11,9 @@ and most beyond it. At a similarity of 0.75 one pair in 45,000 is missed, above
 Candidates are confirmed on the full sets. Groups of copies are joined up without comparing all of
 their pairs: equal sets count as one, then each document is compared with one candidate at a time
 outside its own group, and only candidates that are still in different groups are compared pair by
-pair in the end. So no confirmed link between groups is lost."""
+pair in the end. Most of these can be told apart beforehand: a document whose shingles are too
+often found nowhere else can't reach the similarity with any partner of a given size. So no
+confirmed link between groups is lost."""
 
 from __future__ import annotations
 
@@ -29,7 +31,7 @@ from tillroll.session import materialize
 WORDS = 5
 CHUNKS, POSITIONS = 8, 4
 PERCENT = 75
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(0, 2**63, CHUNKS * POSITIONS, dtype=np.uint64)[:, None]
@@ -152,7 +154,7 @@ def _join_up(texts: DataFrame, entries: DataFrame) -> DataFrame:
     tested = None
     for step in range(STAR_ROUNDS + 1):
         entries, ends = _between_groups(entries, groups)
-        pairs = _all_pairs(entries) if step == STAR_ROUNDS else _one_partner_each(entries, ends, tested)
+        pairs = _all_pairs(entries, sets) if step == STAR_ROUNDS else _one_partner_each(entries, ends, tested)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         judged = materialize(_judge(pairs, sets))
@@ -188,17 +190,33 @@ def _one_partner_each(entries: DataFrame, ends: DataFrame, tested: DataFrame | N
     return best.select("best.a", "best.b").distinct()
 
 
-def _all_pairs(entries: DataFrame) -> DataFrame:
-    """All candidates in different groups. One side is always outside the key's largest group, so
-    the work for a key is its size times the number of strays, not its size squared."""
-    sizes = entries.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max(F.struct("n", "group")).alias("most"))
-    strays = entries.join(largest.select("key", F.col("most.group").alias("main")), "key").where(
-        F.col("group") != F.col("main")
+def _all_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """All candidates in different groups that may be similar enough. One side is always outside
+    the key's largest group, so the work for a key is its size times the number of strays, not its
+    size squared.
+
+    Sets of n and m shingles with k in common reach 3/4 of their union only if 7 k >= 3 (n + m),
+    and k is at most the number of the stray's shingles that any other document holds."""
+    sizes = sets.groupBy("id").agg(F.min(F.size("shingles")).alias("n"))
+    entries = materialize(entries.join(sizes, "id"))
+    of_group = entries.groupBy("key", "group").agg(F.count(F.lit(1)).alias("docs"), F.min("n").alias("n"))
+    of_key = of_group.groupBy("key").agg(
+        F.max(F.struct("docs", "group"))["group"].alias("main"), F.min("n").alias("least_n")
+    )
+    strays = materialize(entries.join(of_key, "key").where("group <> main"))
+
+    own = sets.join(strays.select("id").distinct(), "id").select("id", F.explode("shingles").alias("s"))
+    own = materialize(own.distinct())
+    held = sets.select(F.explode("shingles").alias("s")).join(own.select("s").distinct(), "s", "left_semi")
+    held = held.groupBy("s").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    found = own.join(held, "s").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
+    strays = strays.join(found, "id").where("7 * found >= 3 * (n + least_n)")
+
+    others = entries.select(
+        "key", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m")
     )
-    others = entries.select("key", F.col("id").alias("other"), F.col("group").alias("other_group"))
     met = strays.join(others, "key").where(
-        "group <> other_group and (other_group = main or id < other)"
+        "group <> other_group and (other_group = main or id < other) and 7 * found >= 3 * (n + m)"
     )
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
