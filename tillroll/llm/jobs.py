@@ -13,7 +13,9 @@ from tillroll.llm import (
     compression_classifier,
     exact_dedup,
     near_dedup,
+    ppm_score,
     quality_rules,
+    repeated_runs,
     source_mixing,
     url_filter,
 )
@@ -26,9 +28,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def fold(doc_id: str, folds: int) -> Column:
-    """A fixed fold of each document, by the CRC-32 of its id as text."""
-    return F.crc32(F.col(doc_id).cast("string")) % folds
+def _in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """Whether a document is in a fold, by the CRC-32 of its id as text. One without an id is not."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
 def rank_file() -> str:
@@ -64,7 +66,7 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the probability that it is good, learnt from three quarters of the
     labels; the documents of the fold that is held out measure it."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
+    held_out = _in_fold("doc_id", 4, 2)
     labels = _table(spark, tables_dir, "labels").where(~held_out)
     model = compression_classifier.train_quality_model(docs, labels)
     return compression_classifier.score_quality(docs, model).select(
@@ -93,3 +95,27 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     queue = source_mixing.schedule(_table(spark, tables_dir, "documents"), carry=["doc_id"])
     taken = (F.col("size") * F.size("finishes")).alias("taken")
     return queue.select("doc.doc_id", "source", "size", "source_size", "target", taken)
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of line runs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_runs.drop_repeated_lines(docs)
+    return cleaned.select("doc.doc_id", "text", F.col("n_units").alias("n_lines"), "n_removed")
+
+
+def drop_repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without later copies of sentence runs."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    cleaned = repeated_runs.drop_repeated_sentences(docs)
+    return cleaned.select("doc.doc_id", "text", F.col("n_units").alias("n_sentences"), "n_removed")
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model of the documents outside the held-out fold."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = ppm_score.train(docs.where(~_in_fold("doc_id", 5, 1)))
+    scored = ppm_score.score(docs, model)
+    return scored.select(
+        "doc.doc_id", _in_fold("doc.doc_id", 5, 1).alias("held_out"), *[c for c in scored.columns if c != "doc"]
+    )
