@@ -87,20 +87,21 @@ def train(docs: DataFrame, text: str = "text") -> TextModel:
     counts = materialize(counted.groupBy("word", "run").agg(F.sum("n").alias("n")))
     words = counts.where("word is not null").select("word", "n")
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    frequent = words.where(F.col("n") >= n_words * WORD_SHARE).toPandas()
+    frequent = words.where(F.col("n") >= n_words * WORD_SHARE).toArrow()
 
     runs = counts.where("run is not null").select("run", "n")
     places = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     kept = []
     for order in range(ORDER, -1, -1):
-        length_mask = F.lit((1 << 8 * (order + 1)) - 1)
-        runs = runs.groupBy(F.col("run").bitwiseAND(length_mask).alias("run")).agg(F.sum("n").alias("n"))
+        if order < ORDER:
+            shorter = F.col("run").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("run")
+            runs = materialize(runs.groupBy(shorter).agg(F.sum("n").alias("n")))
         context = F.shiftright("run", 8)
         often = runs.groupBy(context.alias("context")).agg(F.sum("n").alias("all"))
         often = often.where(F.col("all") >= places * CONTEXT_SHARE)
-        of_order = runs.join(often, context == often["context"], "left_semi").toPandas()
-        kept.append((of_order["run"].to_numpy(np.uint64), of_order["n"].to_numpy(np.float64)))
-    known = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
+        of_order = runs.join(often, context == often["context"], "left_semi").toArrow()
+        kept.append((of_order["run"].to_numpy().astype(np.uint64), of_order["n"].to_numpy().astype(float)))
+    known = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(), strict=True))
     shared = docs.sparkSession.sparkContext.broadcast((kept[::-1], known))
     return TextModel(words, n_words, n_distinct, shared)
 
