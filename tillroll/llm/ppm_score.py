@@ -54,11 +54,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words.update(found)
             padded.append(_padded(found))
         words[b""] += len(padded)
-        data = np.frombuffer(b"".join(padded), np.uint8)
-        runs = np.zeros(max(0, len(data) - ORDER), np.uint64)
-        for i in range(ORDER + 1):
-            runs = (runs << np.uint64(8)) | data[i : len(data) - ORDER + i]
-        runs, n = np.unique(runs[data[ORDER:] != _BEFORE[0]], return_counts=True)
+        runs, n = _count_runs(np.frombuffer(b"".join(padded), np.uint8))
         nothing = [pa.nulls(len(runs), pa.binary()), pa.nulls(len(words), pa.int64())]
         yield pa.RecordBatch.from_arrays(
             [nothing[0], pa.array(runs.view(np.int64)), pa.array(n)], ["word", "run", "n"]
@@ -69,6 +65,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _count_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct byte runs and their counts, block by block to bound the memory."""
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for start in range(0, len(data) - ORDER, _BLOCK):
+        block = data[start : start + _BLOCK + ORDER]
+        runs = np.zeros(len(block) - ORDER, np.uint64)
+        for i in range(ORDER + 1):
+            runs = (runs << np.uint64(8)) | block[i : len(runs) + i]
+        found.append(np.unique(runs[block[ORDER:] != _BEFORE[0]], return_counts=True))
+    runs, n = (np.concatenate(part) for part in zip(*found, strict=True))
+    distinct, of = np.unique(runs, return_inverse=True)
+    return distinct, np.bincount(of, n, len(distinct)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class TextModel:
     """Counts of all training words, their totals, and what every worker holds: the byte runs of
