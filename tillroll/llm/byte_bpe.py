@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pieces of up to so many bytes share a matrix. In longer ones a round that merges one pair would
 # move the whole row, so they keep their pairs in a heap; the merges are the same.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
-# Distinct pieces whose ids a worker remembers between batches.
-REMEMBERED = 500_000
+# Characters whose pieces are merged together, and distinct pieces that a worker remembers.
+BLOCK_CHARS = 2_000_000
+REMEMBERED = 300_000
 _NO_RANK = np.int32(2**31 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -145,9 +149,9 @@ class BytePairs:
             if (rank := self.ranks.get(piece)) is not None:
                 found[text] = (rank,)
             else:
-                width = next((w for w in WIDTHS if len(piece) <= w), None)
-                by_width.setdefault(width, []).append((text, piece))
-        for width, group in by_width.items():
+                by_width.setdefault(bisect_left(WIDTHS, len(piece)), []).append((text, piece))
+        for bucket, group in by_width.items():
+            width = WIDTHS[bucket] if bucket < len(WIDTHS) else None
             for start in range(0, len(group), 20_000):
                 part = group[start : start + 20_000]
                 raw = [piece for _, piece in part]
@@ -155,26 +159,39 @@ class BytePairs:
                 found.update(zip((text for text, _ in part), ids, strict=True))
         return found
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        split = regex.compile(SPLIT_PATTERN).findall
-        out = []
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text. Texts go in blocks, so that many pieces share a matrix."""
+        block, chars = [], 0
         for text in texts:
-            pieces = split(text)
-            if new := set(pieces).difference(self._known):
-                if len(self._known) > REMEMBERED:
-                    self._known = {}
-                    new = set(pieces)
-                self._known.update(self.encode_pieces(list(new)))
-            ids = [i for piece in map(self._known.__getitem__, pieces) for i in piece]
-            out.append(np.array(ids, np.int32))
-        return out
-
-    def decode(self, ids: list[int]) -> bytes:
+            block.append(text)
+            chars += len(text)
+            if chars >= BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, chars = [], 0
+        yield from self._encode_block(block)
+
+    def _encode_block(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = regex.compile(SPLIT_PATTERN).findall
+        pieces = [split(text) for text in texts]
+        distinct = set().union(*pieces)
+        if len(self._known) > REMEMBERED:
+            self._known = {}
+        self._known.update(self.encode_pieces([p for p in distinct if p not in self._known]))
+        for of_text in pieces:
+            ids = chain.from_iterable(map(self._known.__getitem__, of_text))
+            yield np.fromiter(ids, np.int32)
+
+    def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def _byte_pairs(rank_lines: bytes) -> BytePairs:
+    """The tokens of a rank file, prepared once per worker process."""
+    return BytePairs(rank_lines)
+
+
 def _rank_bytes(docs: DataFrame, rank_file: str):
     """The rank file, read once and sent to the workers. Its size is the vocabulary's."""
     return docs.sparkSession.sparkContext.broadcast(Path(rank_file).read_bytes())
@@ -187,9 +204,9 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(ranks.value)
+        pairs = _byte_pairs(ranks.value)
         for texts in batches:
-            yield pa.array(pairs.encode(texts.to_pylist()), pa.list_(pa.int32()))
+            yield pa.array(list(pairs.encode(texts.to_pylist())), pa.list_(pa.int32()))
 
     return docs.withColumn(ids, encode(whole(text)))
 
@@ -201,8 +218,8 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", decoded:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(ranks.value)
+        pairs = _byte_pairs(ranks.value)
         for lists in batches:
-            yield pa.array([pairs.decode(x or []) for x in lists.to_pylist()], pa.binary())
+            yield pa.array([pairs.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
 
     return docs.withColumn(decoded, decode(F.col(ids)))
