@@ -12,11 +12,11 @@ import heapq
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 # Characters whose pieces are merged together, and distinct pieces that a worker remembers.
 BLOCK_CHARS = 2_000_000
 REMEMBERED = 300_000
+SLICE_ROWS = 1000
 _NO_RANK = np.int32(2**31 - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -44,7 +45,7 @@ class BytePairs:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self._hash_pairs()
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
     def _hash_pairs(self) -> None:
         """An open-addressing table from a pair of ids to the id of the merged token."""
@@ -84,20 +85,23 @@ class BytePairs:
             slots[open_] = (slots[open_] + 1) & (len(self._keys) - 1)
         return ranks.reshape(left.shape)
 
-    def _merge_rows(self, pieces: list[bytes], width: int) -> list[tuple[int, ...]]:
+    def _merge_rows(self, pieces: list[bytes], width: int) -> list[bytes]:
         rows = np.full((len(pieces), width), -1, np.int32)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         inside = np.arange(width) < lengths[:, None]
         rows[inside] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         ranks = self.pair_ranks(rows[:, :-1], rows[:, 1:])
-        out: list[tuple[int, ...]] = [()] * len(pieces)
+        out = [b""] * len(pieces)
         at = np.arange(len(pieces))
         while len(at):
             place = ranks.argmin(axis=1)
             best = ranks[np.arange(len(at)), place]
             done = best == _NO_RANK
-            for i in np.flatnonzero(done):
-                out[at[i]] = tuple(rows[i][rows[i] >= 0].tolist())
+            ready = rows[done]
+            starts = np.arange(len(ready)) * ready.shape[1] * 4
+            ends_at, packed = starts + (ready >= 0).sum(axis=1) * 4, ready.tobytes()
+            for i, start, end in zip(at[done].tolist(), starts.tolist(), ends_at.tolist(), strict=True):
+                out[i] = packed[start:end]
             going = ~done
             at, rows, ranks, place, best = at[going], rows[going], ranks[going], place[going], best[going]
             if not len(at):
@@ -118,7 +122,7 @@ class BytePairs:
             ranks[has_left, left] = self.pair_ranks(rows[has_left, left], best[has_left])
         return out
 
-    def _merge_long(self, piece: bytes) -> tuple[int, ...]:
+    def _merge_long(self, piece: bytes) -> bytes:
         ids = self._byte_ids[np.frombuffer(piece, np.uint8)]
         first = self.pair_ranks(ids[:-1], ids[1:])
         ids = ids.tolist()
@@ -139,15 +143,15 @@ class BytePairs:
                     found = self.ranks.get(piece[starts[a] : ends[b]])
                     if found is not None:
                         heapq.heappush(heap, (found, a, ids[a], ids[b]))
-        return tuple(i for i in ids if i >= 0)
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
-    def encode_pieces(self, pieces: list[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of each of the distinct ``pieces``."""
+    def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each of the distinct ``pieces``, as the bytes of 32-bit numbers."""
         found, by_width = {}, {}
         for text in pieces:
             piece = text.encode()
             if (rank := self.ranks.get(piece)) is not None:
-                found[text] = (rank,)
+                found[text] = np.int32(rank).tobytes()
             else:
                 by_width.setdefault(bisect_left(WIDTHS, len(piece)), []).append((text, piece))
         for bucket, group in by_width.items():
@@ -178,14 +182,20 @@ class BytePairs:
             self._known = {}
         self._known.update(self.encode_pieces([p for p in distinct if p not in self._known]))
         for of_text in pieces:
-            ids = chain.from_iterable(map(self._known.__getitem__, of_text))
-            yield np.fromiter(ids, np.int32)
+            yield np.frombuffer(b"".join(map(self._known.__getitem__, of_text)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Short stretches of the batches, so that few rows exist as Python objects at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch[start : start + SLICE_ROWS]
+
+
 @lru_cache(maxsize=1)
 def _byte_pairs(rank_lines: bytes) -> BytePairs:
     """The tokens of a rank file, prepared once per worker process."""
@@ -205,7 +215,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _byte_pairs(ranks.value)
-        for texts in batches:
+        for texts in _slices(batches):
             yield pa.array(list(pairs.encode(texts.to_pylist())), pa.list_(pa.int32()))
 
     return docs.withColumn(ids, encode(whole(text)))
@@ -219,7 +229,12 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", decoded:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _byte_pairs(ranks.value)
-        for lists in batches:
-            yield pa.array([pairs.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
+        for lists in _slices(batches):
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
+            flat, start, texts = lists.flatten().to_numpy(zero_copy_only=False).tolist(), 0, []
+            for end in ends.tolist():
+                texts.append(pairs.decode(flat[start:end]))
+                start = end
+            yield pa.array(texts, pa.binary())
 
     return docs.withColumn(decoded, decode(F.col(ids)))
