@@ -59,3 +59,14 @@ def test_upload_table(spark):
     lines = [(r["file_name"], r["line_no"], r["line"]) for r in table.collect()]
     got = sorted((tuple(r) for r in parse_csv_lines(table).collect()), key=lambda r: (r[0], r[1]))
     assert got == expected_rows(lines)
+
+
+def test_wide_uploads_keep_every_column(spark):
+    extra = [f"Extra{i}" for i in range(8)]
+    header = "Country,CustomerID,UnitPrice,InvoiceDate,Quantity,Description,StockCode,InvoiceNo"
+    line = 'France,17.0,2.5,9/1/2025 8:00,3,"a, b",85123A,5000001'
+    rows = [("f.csv", 1, ",".join(extra) + "," + header), ("f.csv", 2, "x," * 8 + line)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    row = parse_csv_lines(lines).first()
+    assert (row.invoice_no, row.stock_code, row.description) == ("5000001", "85123A", "a, b")
+    assert (row.quantity, row.unit_price, row.customer_id, row.country) == (3, 2.5, 17, "France")

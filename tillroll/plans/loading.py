@@ -125,9 +125,9 @@ def merge_new_keys(
         seen[name] = Observation(f"batch_{name}")
         observed = df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
         if name in present:
-            inserts[name] = observed.join(
-                store.read(name).select(*keys[name]), keys[name], "left_anti"
-            )
+            stored = store.read(name).select(*[F.col(k).alias(f"_{k}") for k in keys[name]])
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys[name]]
+            inserts[name] = observed.join(stored, same, "left_anti")
         else:
             inserts[name] = observed
     staged = store.stage(inserts)

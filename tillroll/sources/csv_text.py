@@ -16,11 +16,6 @@ from pyspark.sql.types import StringType, StructType
 
 from tillroll.schema import CSV_HEADER_TO_COLUMN, CSV_NULL_TOKENS, CSV_ROW_SCHEMA
 
-# Fields read per line; lines with more are cut to this width, which is well above the eight
-# columns of an upload.
-MAX_FIELDS = 12
-# Files whose header positions are broadcast to the data lines at most (one small row each).
-BROADCAST_FILES = 200_000
 # A text that never occurs in a field, handed to the CSV parser as its null marker so that it
 # returns every field as text and the null rules below stay in one place.
 _NO_NULL = "\u0000\u0001"
@@ -37,11 +32,17 @@ CSV_OPTIONS = {
 }
 
 
-def _split(line: Column) -> Column:
-    """The fields of one CSV line as an array of text, exactly as written."""
-    schema = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
+def _split(line: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line as an array of text, exactly as written."""
+    schema = ", ".join(f"f{i} string" for i in range(width))
     parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
+
+
+def _widest(headers: DataFrame) -> int:
+    """The most fields that any header line can hold: one more than its commas."""
+    commas = F.length("line") - F.length(F.replace("line", F.lit(",")))
+    return (headers.agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def _present(value: Column) -> Column:
@@ -63,9 +64,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     Each file's header is reduced to the position of every known column, one small row per
     file, and joined to that file's data lines; a data line's values are then picked by
     position, so the per-line work is one CSV split and eight array lookups."""
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", _split(F.col("line")).alias("_header")
-    )
+    headers = lines.where(F.col("line_no") == 1)
+    width = _widest(headers)
+    headers = headers.select("file_name", _split(F.col("line"), width).alias("_header"))
     positions = headers.select(
         "file_name",
         *[
@@ -74,12 +75,10 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         ],
     )
     data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", _split(F.col("line")).alias("_fields")
+        "file_name", "line_no", _split(F.col("line"), width).alias("_fields")
     )
-    # One small row per file. Broadcast it when the count proves it small, so a large file's
-    # lines are never gathered into one join task; beyond the bound, a shuffle join.
-    if positions.count() <= BROADCAST_FILES:
-        positions = F.broadcast(positions)
+    # One small row per file: adaptive execution broadcasts them if they are measured to be small
+    # and splits the lines of a very large file otherwise.
     joined = data.join(positions, "file_name", "left")
     raw = {
         col: _present(F.get(F.col("_fields"), F.col(f"_pos_{col}") - 1))
