@@ -1,58 +1,40 @@
 """Equi-joins that stay balanced when a few keys hold a large share of the rows.
 
 A key such as a wholesale account or a best-selling product can hold a third of all rows. A
-plain sort-merge join sends every row of that key to one task. Here the hot keys are found
-first with a cheap partial aggregation, capped to a bounded list, and only their rows are
-spread: the left side's hot rows get a salt from a hash of another column, and the right side's
-rows for those keys are copied once per salt. Cold keys join exactly as before (salt 0).
+plain sort-merge join sends every row of that key to one task. Here each key's number of parts
+follows from its row count: the left side's rows get a salt from a hash of another column, and the
+right side's rows are copied once per salt. The numbers are joined on as a column, so any number of
+keys can be split and none passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many keys are treated as hot. The list travels inside the plan as a literal, so
-# its size is bounded by this constant, not by the data.
-MAX_HOT_KEYS = 1000
-
 
-def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int) -> dict:
-    """Keys whose row count exceeds ``rows_per_task``, mapped to the number of salts that brings
-    each salted part back under it. ``counts`` holds one row per key (already aggregated).
-    The largest MAX_HOT_KEYS keys are returned; a key below that rank holds fewer rows than each
-    of the returned ones, and at most total_rows / MAX_HOT_KEYS."""
-    top = (
-        counts.where(F.col(key).isNotNull() & (F.col(count_col) > rows_per_task))
-        .orderBy(F.col(count_col).desc())
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    return {row[key]: max(2, math.ceil(row[count_col] / rows_per_task)) for row in top}
+def hot_keys(counts: DataFrame, key: str, count_col: str, rows_per_task: int) -> DataFrame:
+    """(key, _salts) for every key that needs more than one part of ``rows_per_task`` rows.
+    ``counts`` holds one row per key (already aggregated)."""
+    salts = F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int")
+    return counts.select(key, salts.alias("_salts")).where(F.col(key).isNotNull() & (salts > 1))
 
 
 def salted_join(
     left: DataFrame,
     right: DataFrame,
     on: list[str],
-    hot: dict,
+    hot: DataFrame,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
     """Join ``left`` and ``right`` on the columns ``on`` (the first of them is the possibly hot
-    key). Rows of a hot key on the left are spread over that key's salts by a hash of
-    ``spread_by``; right rows of a hot key are copied once per salt. With no hot keys this is a
-    plain join. Inner and left joins keep their meaning, since each left row meets every right
-    row of its key in exactly one salt."""
-    if not hot:
-        return left.join(right, on, how)
-    key = on[0]
-    salt_map = F.create_map(*[x for k, s in hot.items() for x in (F.lit(k), F.lit(s))])
-    salts = F.coalesce(F.try_element_at(salt_map, F.col(key)), F.lit(1))
-    left_salted = left.withColumn(
-        "_salt", F.pmod(F.xxhash64(F.col(spread_by)), salts.cast("long")).cast("int")
-    )
-    right_salted = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    key). Rows on the left are spread over their key's salts by a hash of ``spread_by``; right rows
+    are copied once per salt. Inner and left joins keep their meaning, since each left row meets
+    every right row of its key in exactly one salt. Keys that ``hot`` does not list have one."""
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), salts).cast("int")
+    left_salted = left.join(hot, on[0], "left").withColumn("_salt", salt).drop("_salts")
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
+    right_salted = right.join(hot, on[0], "left").withColumn("_salt", copies).drop("_salts")
     return left_salted.join(right_salted, on + ["_salt"], how).drop("_salt")
