@@ -16,6 +16,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -111,16 +113,32 @@ def pruned_pairs(
     purchased: DataFrame, threshold: float, basket_chunk: int = BASKET_CHUNK
 ) -> DataFrame:
     """(seed, cand, co, n_seed, n_cand, sim) for co-bought pairs whose buyer counts are within a
-    factor 1 / threshold^2 of each other, counted exactly."""
+    factor 1 / threshold^2 of each other, counted exactly.
+
+    Items fall into buckets by the logarithm of their buyer count, two to that factor. The join is
+    keyed by customer and bucket, so items more than two buckets apart never meet."""
     buyers = item_buyers(purchased)
     hot_items = hot_keys(buyers, "stock_code", "n", basket_chunk * 100)
     with_n = salted_join(purchased, buyers, ["stock_code"], hot_items, spread_by="customer_id")
     ratio = float(threshold) ** 2
-    left = with_n.select("customer_id", F.col("stock_code").alias("seed"), F.col("n").alias("n_seed"))
-    right = with_n.select("customer_id", F.col("stock_code").alias("cand"), F.col("n").alias("n_cand"))
+    # A little wider than half the factor, so that rounding cannot put a pair three buckets apart.
+    width = max(-1.001 * math.log(threshold), 0.001)
+    bucket = F.floor(F.log("n") / F.lit(width))
+    left = with_n.select(
+        "customer_id",
+        F.col("stock_code").alias("seed"),
+        F.col("n").alias("n_seed"),
+        bucket.alias("bucket"),
+    )
+    right = with_n.select(
+        "customer_id",
+        F.col("stock_code").alias("cand"),
+        F.col("n").alias("n_cand"),
+        F.explode(F.sequence(bucket - 2, bucket + 2)).alias("bucket"),
+    )
     basket_sizes = purchased.groupBy("customer_id").agg(F.count(F.lit(1)).alias("basket"))
     hot = hot_keys(basket_sizes, "customer_id", "basket", basket_chunk)
-    pairs = salted_join(left, right, ["customer_id"], hot, spread_by="seed").where(
+    pairs = salted_join(left, right, ["customer_id", "bucket"], hot, spread_by="seed").where(
         (F.col("seed") != F.col("cand"))
         & (F.col("n_cand") >= F.col("n_seed") * F.lit(ratio))
         & (F.col("n_seed") >= F.col("n_cand") * F.lit(ratio))
@@ -141,8 +159,8 @@ def approx_item_similarity(purchased: DataFrame, threshold: float = 0.3) -> Data
 def approx_recommendations(
     purchased: DataFrame, top_n: int = 5, threshold: float = 0.1
 ) -> DataFrame:
-    """Top-N suggestions for every customer from neighbour lists built over pruned pairs; a
-    partner below ``threshold`` counts as similarity 0 and may give way to padding."""
-    scored = pruned_pairs(purchased, threshold).where(F.col("sim") >= F.lit(threshold))
+    """Top-N suggestions for every customer from neighbour lists built over pruned pairs. Only
+    partners whose buyer counts are too far apart to reach ``threshold`` count as similarity 0."""
+    scored = pruned_pairs(purchased, threshold)
     neighbours = rank_neighbours(scored, item_buyers(purchased), top_n)
     return recommend_all_customers(purchased, top_n, neighbours)
