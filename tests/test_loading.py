@@ -158,3 +158,29 @@ def test_csv_batch_load_twice_adds_nothing(spark, tmp_path):
         assert table.count() == table.select(*keys).distinct().count()
     invoices = store.read("invoice").select("invoice_no")
     assert store.read("invoice_details").join(invoices, "invoice_no", "left_anti").isEmpty()
+
+
+def test_oversized_price_is_a_domain_violation_not_a_null(spark, store):
+    rows = [("100001", "10A", "RED MUG", 1, "12/4/2010 9:00", 200_000_000.0, 1, "France")]
+    report = loading.load_strict(raw_frame(spark, rows), store).collect()
+    failing = {(r["table_name"], r["rule"]): r["violations"] for r in report if r["violations"]}
+    assert failing == {("product", "domain"): 1}
+    assert store.version() == 0
+
+
+def test_append_checks_the_keys_of_a_partly_filled_target(spark, store):
+    customers = spark.createDataFrame([(1, "France")], "customer_id bigint, country string")
+    store.publish({"customer": customers}, mode="replace")
+    report = loading.load_strict(raw_frame(spark), store).collect()
+    failing = {(r["table_name"], r["rule"]): r["violations"] for r in report if r["violations"]}
+    assert failing == {("customer", "primary_key"): 1}
+    assert counts(store) == {"customer": 1}
+
+
+def test_appending_customers_fails_on_an_unreal_date(spark, tmp_path):
+    rows = list(GOLDEN_RAW) + [("100009", "10A", "RED MUG", 1, "2/30/2010 9:00", 2.55, 9, "France")]
+    raw_frame(spark, rows).write.parquet(str(tmp_path / "retail_lines.parquet"))
+    for name in ("shop_customer", "shop_invoice", "shop_product", "shop_invoice_line"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir('sf0.001')}/{name}.parquet")
+    with pytest.raises(Exception, match="2/30/2010"):
+        loading.bulk_append_job(spark, str(tmp_path))

@@ -56,7 +56,7 @@ def check_primary_key(batch: dict[str, DataFrame], stored: dict[str, DataFrame]
         counted = batch[spec.name].where(not_null).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("batch_count")
         )
-        if stored is not None:
+        if stored and spec.name in stored:
             stored_keys = (
                 stored[spec.name].select(*keys).where(not_null).distinct().withColumn("_in", F.lit(True))
             )
@@ -83,7 +83,7 @@ def check_foreign_key(batch: dict[str, DataFrame], stored: dict[str, DataFrame]
     for spec in STORED_TABLES:
         for column, (parent, parent_column) in spec.references.items():
             parent_keys = batch[parent].select(F.col(parent_column).alias("_ref"))
-            if stored is not None:
+            if stored and parent in stored:
                 parent_keys = parent_keys.unionByName(
                     stored[parent].select(F.col(parent_column).alias("_ref"))
                 )
@@ -101,25 +101,45 @@ def check_foreign_key(batch: dict[str, DataFrame], stored: dict[str, DataFrame]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _domain_tests(spec) -> list[tuple[str, F.Column, F.Column]]:
+    """(column, whether its value does not fit, the value as text) for each limited column."""
+    tests = []
+    for column, limit in spec.max_length.items():
+        tests.append((column, F.char_length(F.col(column)) > limit, F.col(column)))
+    for column in spec.int32_columns:
+        tests.append((column, outside_int32(F.col(column)), F.col(column).cast("string")))
+    for column in spec.price_columns:
+        price = F.col(column).cast("double")
+        tests.append((column, price_out_of_range(price), plain_text(price, "double")))
+    return tests
+
+
+def _value_violations(batch: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, violations, rule) for the rules not_null and domain, from one scan of each
+    table."""
+    parts = []
+    for spec in STORED_TABLES:
+        nulls = [F.count_if(F.col(c).isNull()) for c in spec.columns]
+        misfits = [F.count_if(failing) for _, failing, _ in _domain_tests(spec)]
+        counts = batch[spec.name].agg(
+            sum(nulls, F.lit(0)).cast("long").alias("not_null"),
+            sum(misfits, F.lit(0)).cast("long").alias("domain"),
+        )
+        long = counts.unpivot([], ["not_null", "domain"], "rule", "violations")
+        parts.append(long.select(F.lit(spec.name).alias("table_name"), "violations", "rule"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def check_domain(batch: dict[str, DataFrame]) -> DataFrame:
     """Values that do not fit the stored column types: (table_name, key_text, column_name,
     bad_value). Text longer than its limit in characters, integers outside 32 bits, prices beyond
-    NUMERIC(10,2) after rounding to cents. Nulls are left to check_not_null. Works on the
-    normalised tables before or after the stored-form casts."""
+    NUMERIC(10,2) after rounding to cents. Nulls are left to check_not_null. Apply before the
+    price cast, which turns prices that do not fit into nulls."""
     parts = []
     for spec in STORED_TABLES:
-        df = batch[spec.name]
-        tests = []
-        for column, limit in spec.max_length.items():
-            tests.append((column, F.char_length(F.col(column)) > limit, F.col(column)))
-        for column in spec.int32_columns:
-            tests.append((column, outside_int32(F.col(column)), F.col(column).cast("string")))
-        for column in spec.price_columns:
-            price = F.col(column).cast("double")
-            tests.append((column, price_out_of_range(price), plain_text(price, "double")))
-        for column, failing, shown in tests:
+        for column, failing, shown in _domain_tests(spec):
             parts.append(
-                df.where(F.coalesce(failing, F.lit(False))).select(
+                batch[spec.name].where(F.coalesce(failing, F.lit(False))).select(
                     F.lit(spec.name).alias("table_name"),
                     _key_text(spec.name).alias("key_text"),
                     F.lit(column).alias("column_name"),
@@ -133,13 +153,12 @@ def validate_batch(
     batch: dict[str, DataFrame], stored: dict[str, DataFrame] | None = None
 ) -> DataFrame:
     """All four rules over a normalised batch: one row per table and rule (always 16):
-    (table_name, rule, violations, ok). The batch passes only when every row is ok."""
+    (table_name, rule, violations, ok). The batch passes only when every row is ok. ``stored`` may
+    hold only some of the tables. Prices are to be given as they are before the stored-form cast."""
     spark = batch["customer"].sparkSession
     reports = {
-        "not_null": check_not_null(batch),
         "primary_key": check_primary_key(batch, stored),
         "foreign_key": check_foreign_key(batch, stored),
-        "domain": check_domain(batch),
     }
     counted = reduce(
         DataFrame.unionByName,
@@ -148,7 +167,8 @@ def validate_batch(
                 "rule", F.lit(rule)
             )
             for rule, report in reports.items()
-        ],
+        ]
+        + [_value_violations(batch)],
     )
     grid = spark.createDataFrame(
         [(t, r) for t in TABLE_NAMES for r in RULES], "table_name string, rule string"

@@ -59,8 +59,11 @@ def duplicate_count(rows: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def first_by(rows: DataFrame, keys: list[str], order: str = "row_id") -> DataFrame:
     """Per distinct value of ``keys`` (null being one value) the whole row with the smallest
-    ``order``. Later rows never fill in values of the first. Output keeps the input's columns."""
+    ``order``. Later rows never fill in values of the first. Output keeps the input's columns.
+    Without columns besides these, only ``order`` is aggregated, which Spark does by hashing."""
     rest = [c for c in rows.columns if c not in keys and c != order]
+    if not rest and order not in keys:
+        return rows.groupBy(*keys).agg(F.min(order).alias(order)).select(*rows.columns)
     picked = rows.groupBy(*keys).agg(F.min(F.struct(order, *rest)).alias("_first"))
     return picked.select(
         *[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in rows.columns]
@@ -89,7 +92,7 @@ def parse_invoice_dates(raw: DataFrame) -> DataFrame:
 def clean_transactions(raw: DataFrame, order: str = "row_id") -> DataFrame:
     """Drop corrupt rows, drop exact repeats keeping the first, parse dates, take the absolute
     quantity. One row per kept row, other values unchanged."""
-    kept = dedup_rows(drop_corrupt(raw), order=order)
+    kept = dedup_rows(drop_corrupt(raw).select(order, *RAW_COLUMNS), order=order)
     cleaned = with_invoice_ts(kept).withColumn("quantity", F.abs(F.col("quantity")))
     columns = [order] + [c for c in CLEAN_COLUMNS if c != "row_id"]
     return cleaned.select(*columns)

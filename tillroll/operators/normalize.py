@@ -64,19 +64,24 @@ def stack_normalized(tables: dict[str, DataFrame]) -> DataFrame:
     return stack_tables(tables, NORMALIZED_COLUMNS)
 
 
+def fill_text(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Normalised tables with a missing product description or customer country as empty text.
+    Prices are as they came, so the stored-table rules can still tell an oversized one from none."""
+    out = dict(tables)
+    for name, column in (("product", "description"), ("customer", "country")):
+        filled = F.coalesce(F.col(column), F.lit(""))
+        out[name] = tables[name].withColumn(column, filled)
+    return out
+
+
 def store_casts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The stored form of normalised tables: product prices rounded half away from zero to cents
-    as DECIMAL(10,2) (a null price stays null), a missing product description or customer
-    country stored as empty text. Other values pass unchanged."""
-    out = dict(tables)
-    out["product"] = tables["product"].select(
-        "stock_code",
-        F.col("unit_price").try_cast(PRICE_TYPE).alias("unit_price"),
-        F.coalesce(F.col("description"), F.lit("")).alias("description"),
-    )
-    out["customer"] = tables["customer"].select(
-        "customer_id", F.coalesce(F.col("country"), F.lit("")).alias("country")
-    )
+    as DECIMAL(10,2), a missing product description or customer country stored as empty text.
+    Other values pass unchanged. A null price stays null, and one too large for the type becomes
+    null: check prices on the result of ``fill_text``."""
+    out = fill_text(tables)
+    price = F.col("unit_price").try_cast(PRICE_TYPE)
+    out["product"] = out["product"].withColumn("unit_price", price)
     return out
 
 

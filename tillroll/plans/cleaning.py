@@ -60,8 +60,8 @@ def normalized_tables(spark: SparkSession, tables_dir: str, keep: bool = False)
     return {n: materialize(t) for n, t in tables.items()} if keep else tables
 
 
-def stored_form(spark: SparkSession, tables_dir: str, keep: bool = False) -> dict[str, DataFrame]:
-    return norm.store_casts(normalized_tables(spark, tables_dir, keep))
+def stored_form(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return norm.store_casts(normalized_tables(spark, tables_dir))
 
 
 def normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised rows breaking the stored not-null rules."""
-    return checks.check_not_null(stored_form(spark, tables_dir))
+    return checks.check_not_null(norm.fill_text(normalized_tables(spark, tables_dir)))
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,5 +127,6 @@ def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four stored-table rules over the normalised feed against the shop tables."""
     return checks.validate_batch(
-        stored_form(spark, tables_dir, keep=True), read_shop_tables(spark, tables_dir)
+        norm.fill_text(normalized_tables(spark, tables_dir, keep=True)),
+        read_shop_tables(spark, tables_dir),
     )

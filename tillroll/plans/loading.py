@@ -37,11 +37,10 @@ class LoadRejected(RuntimeError):
         super().__init__("load rejected: " + ", ".join(failing))
 
 
-def _stored(store: VersionedTables) -> dict[str, DataFrame] | None:
+def _stored(store: VersionedTables) -> dict[str, DataFrame]:
+    """Those of the four tables that the target holds."""
     present = store.tables()
-    if not all(name in present for name in SHOP_NAMES):
-        return None
-    return {name: store.read(name) for name in SHOP_NAMES}
+    return {name: store.read(name) for name in SHOP_NAMES if name in present}
 
 
 def batch_tables(cleaned: DataFrame, order: str = "row_id") -> dict[str, DataFrame]:
@@ -55,10 +54,14 @@ def load_strict(raw: DataFrame, store: VersionedTables, mode: str = "append") ->
 
     Returns one row per table and rule: violations and rows_written (0 everywhere when
     anything is violated)."""
-    tables = batch_tables(materialize(cleaning.clean_transactions(raw)))
-    staged = store.stage(tables)
+    normalized = norm.normalize(materialize(cleaning.clean_transactions(raw)))
+    normalized["product"] = materialize(normalized["product"])
+    staged = store.stage(norm.store_casts(normalized))
     stored = _stored(store) if mode == "append" else None
-    report = checks.validate_batch({n: staged.read(n) for n in SHOP_NAMES}, stored).collect()
+    # Products are checked with their prices as read: the stored type has no room for some.
+    batch = {n: staged.read(n) for n in SHOP_NAMES}
+    batch["product"] = norm.fill_text(normalized)["product"]
+    report = checks.validate_batch(batch, stored).collect()
     ok = all(r["ok"] for r in report)
     if ok:
         written = store.commit(staged, mode)
@@ -327,7 +330,9 @@ def bulk_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = VersionedTables(spark, new_work_dir(spark, "bulk-append"))
     seed_from_shop(spark, tables_dir, store, names=["customer"])
     target = store.read("customer")
-    cleaned = cleaning.clean_transactions(read_raw_lines(spark, tables_dir))
+    # Computing whole rows makes the job fail on an unreal date, which the customer columns alone
+    # would leave unread.
+    cleaned = materialize(cleaning.clean_transactions(read_raw_lines(spark, tables_dir)))
     customers = norm.store_casts(norm.normalize(cleaned))["customer"]
     new = customers.where(F.col("customer_id").isNotNull()).join(
         target.select("customer_id"), "customer_id", "left_anti"
