@@ -76,13 +76,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, per_core: int | None = None) -> DataFrame:
     """Compute ``df`` once, as a Parquet table in the shared folder, and read it back.
 
     Used where one intermediate feeds several outputs: the work is not repeated per output, each
     output reads only its own columns, and a lost executor re-reads the table instead of
     recomputing from the raw files. The tables of a run are removed by ``remove_work_tables``,
-    at the latest when the Python process ends."""
+    at the latest when the Python process ends.
+
+    ``per_core`` limits the files to that many for each core. Loops that write many narrow tables
+    use it: a file for each shuffle partition would cost more time than its rows. Each writing task
+    then goes through several shuffle partitions, one after the other."""
+    if per_core:
+        df = df.coalesce(per_core * df.sparkSession.sparkContext.defaultParallelism)
     path = new_work_dir(df.sparkSession, "stage")
     if not _work_tables:
         atexit.register(remove_work_tables, df.sparkSession)
