@@ -121,7 +121,7 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     classes = named.groupBy("name_a", "name_b").agg(
         F.min("doc_id").alias("id"), F.min_by("keys", "doc_id").alias("keys")
     )
-    classes = materialize(classes)
+    classes = materialize(classes, per_core=4)
     groups = _join_up(texts, classes.select("id", F.explode("keys").alias("key")))
     roots = (
         classes.select("name_a", "name_b", "id")
@@ -147,17 +147,17 @@ def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 def _join_up(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """(id, group) of the documents that share an index key with another."""
     shared = entries.groupBy("key").agg(F.min("id").alias("_a"), F.max("id").alias("_b"))
-    entries = materialize(entries.join(shared.where("_a < _b").select("key"), "key"))
+    entries = materialize(entries.join(shared.where("_a < _b").select("key"), "key"), per_core=4)
     groups = entries.select("id").distinct().withColumn("group", F.col("id"))
     wanted = texts.join(groups.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(_sets, "id long, shingles array<long>"))
     tested = None
     for step in range(STAR_ROUNDS + 1):
-        entries, ends = _between_groups(entries, groups)
-        pairs = _all_pairs(entries, sets) if step == STAR_ROUNDS else _one_partner_each(entries, ends, tested)
+        entries = _between_groups(entries, groups)
+        pairs = _all_pairs(entries, sets) if step == STAR_ROUNDS else _one_partner_each(entries, tested)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        judged = materialize(_judge(pairs, sets))
+        judged = materialize(_judge(pairs, sets), per_core=4)
         if judged.isEmpty():
             break
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
@@ -165,24 +165,23 @@ def _join_up(texts: DataFrame, entries: DataFrame) -> DataFrame:
     return groups
 
 
-def _between_groups(entries: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entries of keys that still hold several groups, with their groups, and for each such
-    key a document of its first and of its last group."""
+def _between_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of keys that still hold several groups, with their groups and, for each such
+    key, a document of its ``first`` and of its ``last`` group."""
     with_group = entries.select("key", "id").join(groups, "id")
     ends = with_group.groupBy("key").agg(
         F.min(F.struct("group", "id")).alias("first"), F.max(F.struct("group", "id")).alias("last")
     )
-    ends = materialize(ends.where("first.group < last.group"))
-    return materialize(with_group.join(ends.select("key"), "key")), ends
+    return materialize(with_group.join(ends.where("first.group < last.group"), "key"), per_core=4)
 
 
-def _one_partner_each(entries: DataFrame, ends: DataFrame, tested: DataFrame | None) -> DataFrame:
+def _one_partner_each(entries: DataFrame, tested: DataFrame | None) -> DataFrame:
     """For each document the candidate outside its group with which it shares most keys."""
     partner = F.when(F.col("group") == F.col("first.group"), F.col("last.id")).otherwise(
         F.col("first.id")
     )
     ids = F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")
-    options = entries.join(ends, "key").select("id", partner.alias("partner")).select("id", *ids)
+    options = entries.select("id", partner.alias("partner")).select("id", *ids)
     votes = options.groupBy("id", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     if tested is not None:
         votes = votes.join(tested, ["a", "b"], "left_anti")
@@ -198,15 +197,15 @@ def _all_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     Sets of n and m shingles with k in common reach 3/4 of their union only if 7 k >= 3 (n + m),
     and k is at most the number of the stray's shingles that any other document holds."""
     sizes = sets.groupBy("id").agg(F.min(F.size("shingles")).alias("n"))
-    entries = materialize(entries.join(sizes, "id"))
+    entries = materialize(entries.select("key", "id", "group").join(sizes, "id"), per_core=4)
     of_group = entries.groupBy("key", "group").agg(F.count(F.lit(1)).alias("docs"), F.min("n").alias("n"))
     of_key = of_group.groupBy("key").agg(
         F.max(F.struct("docs", "group"))["group"].alias("main"), F.min("n").alias("least_n")
     )
-    strays = materialize(entries.join(of_key, "key").where("group <> main"))
+    strays = materialize(entries.join(of_key, "key").where("group <> main"), per_core=4)
 
     own = sets.join(strays.select("id").distinct(), "id").select("id", F.explode("shingles").alias("s"))
-    own = materialize(own.distinct())
+    own = materialize(own.distinct(), per_core=4)
     held = sets.select(F.explode("shingles").alias("s")).join(own.select("s").distinct(), "s", "left_semi")
     held = held.groupBy("s").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     found = own.join(held, "s").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
@@ -244,4 +243,4 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     between = links.join(of_a, "a").join(of_b, "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
     roots = connected_components(between).withColumnRenamed("node", "group")
     merged = groups.join(roots, "group", "left").select("id", F.coalesce("root", "group").alias("group"))
-    return materialize(merged)
+    return materialize(merged, per_core=4)
