@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
+from math import log10
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -67,3 +69,34 @@ def mixing_targets(sizes: dict[str | None, int], weights=(5, 2, 1), most=3) -> d
         for s in above:
             target[s] = float(most * sizes[s])
         full |= above
+
+
+def ppm_scorer(texts: list[str], order: int = 5):
+    """A function that gives a text's logarithm by all contexts of the training texts."""
+    follow = defaultdict(Counter)
+
+    def padded(text: str) -> bytes:
+        return b"\n" * order + b" ".join(text.encode().lower().split()) + b"\r"
+
+    for data in map(padded, texts):
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                follow[data[i - k : i]][data[i]] += 1
+
+    @cache
+    def chance(context: bytes, byte: int) -> float:
+        def shorter(b: int) -> float:
+            return chance(context[1:], b) if context else 1 / 256
+
+        seen = follow.get(context)
+        if not seen:
+            return shorter(byte)
+        if byte in seen:
+            return (2 * seen[byte] - 1) / (2 * seen.total())
+        return shorter(byte) * len(seen) / (2 * seen.total()) / (1 - sum(map(shorter, seen)))
+
+    def score(text: str) -> float:
+        data = padded(text)
+        return sum(log10(chance(data[i - order : i], data[i])) for i in range(order, len(data)))
+
+    return score

@@ -126,6 +126,19 @@ def test_text_model_prefers_text_like_its_own(docs, spark):
     assert {row.doc.doc_id: row.n_tokens for row in scored} == {1: 41, 2: 41, 3: 1}
 
 
+@pytest.mark.parametrize("run_share", [ppm_score.RUN_SHARE, 1.0])
+def test_text_model_uses_contexts_seen_once_in_a_large_corpus(spark, monkeypatch, run_share):
+    monkeypatch.setattr(ppm_score, "RUN_SHARE", run_share)
+    rng = random.Random(6)
+    texts = [_sentence(rng, 100) for _ in range(900)]
+    want = brute.ppm_scorer(texts)
+    asked = [texts[5], _sentence(rng, 80), "zqj abc " * 9, ""]
+    model = ppm_score.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    for row in ppm_score.score(docs, model).collect():
+        assert row.score == pytest.approx(want(asked[row.doc.doc_id]), rel=1e-5)
+
+
 def test_classifier_tells_held_out_text_apart(spark):
     rng = random.Random(2)
     texts = [(i, _sentence(rng, 60) if i % 2 else "BUY!! NOW!! " * rng.randint(20, 40)) for i in range(120)]
