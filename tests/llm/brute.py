@@ -100,3 +100,18 @@ def ppm_scorer(texts: list[str], order: int = 5):
         return sum(log10(chance(data[i - order : i], data[i])) for i in range(order, len(data)))
 
     return score
+
+
+def without_repeated_runs(docs: list[list[str]], least: int, chars: int = 40) -> list[list[str]]:
+    """The units left after deleting every run that stands at an earlier place as a whole."""
+    seen, left = set(), []
+    for units in docs:
+        gone = set()
+        for i in range(len(units)):
+            for j in range(i + least, len(units) + 1):
+                run = tuple(units[i:j])
+                if sum(map(len, run)) >= chars:
+                    gone |= set(range(i, j)) if run in seen else set()
+                    seen.add(run)
+        left.append([u for i, u in enumerate(units) if i not in gone])
+    return left

@@ -126,6 +126,25 @@ def test_text_model_prefers_text_like_its_own(docs, spark):
     assert {row.doc.doc_id: row.n_tokens for row in scored} == {1: 41, 2: 41, 3: 1}
 
 
+def test_repeated_runs_of_any_number_of_units_go(spark):
+    rng = random.Random(8)
+    some = ["soup", "bread and butter", "tea", "a slice of cake", "x", "one long line that stands alone in many a text"]
+    lists = [[rng.choice(some) for _ in range(rng.randint(1, 14))] for _ in range(40)]
+    menu = [f"dish {i}" for i in range(12)]
+    lists += [["first", *menu, "end"], ["second", *menu, "other"]]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(lists)], "doc_id long, text string")
+    want = brute.without_repeated_runs(lists, 1)
+    for row in repeated_runs.drop_repeated_lines(docs).collect():
+        i = row.doc.doc_id
+        assert (row.text, row.n_removed) == ("\n".join(want[i]), len(lists[i]) - len(want[i]))
+    parts = [[f"{x}, " for x in units] + ["end."] for units in lists]
+    docs = spark.createDataFrame([(i, "".join(x)) for i, x in enumerate(parts)], "doc_id long, text string")
+    # The end of a text counts as a sentence.
+    want = brute.without_repeated_runs([[x.strip() + " " for x in [*units, ""]] for units in parts], 3)
+    for row in repeated_runs.drop_repeated_sentences(docs).collect():
+        assert row.text.split() == "".join(want[row.doc.doc_id]).split()
+
+
 @pytest.mark.parametrize("run_share", [ppm_score.RUN_SHARE, 1.0])
 def test_text_model_uses_contexts_seen_once_in_a_large_corpus(spark, monkeypatch, run_share):
     monkeypatch.setattr(ppm_score, "RUN_SHARE", run_share)
