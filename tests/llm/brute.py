@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from functools import cache
-from math import log10
+from hashlib import sha256
+from itertools import pairwise
+from math import floor, log, log10
+from zlib import crc32
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -115,3 +118,76 @@ def without_repeated_runs(docs: list[list[str]], least: int, chars: int = 40) ->
                     seen.add(run)
         left.append([u for i, u in enumerate(units) if i not in gone])
     return left
+
+
+def run_counts(text: str | None) -> Counter:
+    """How many runs of one to three words fall into each of 10,000 buckets."""
+    w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+    runs = [" ".join(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)]
+    return Counter(crc32(run.encode()) % 10_000 for run in runs)
+
+
+def resampled(docs: list[tuple[int, str | None]], target: list[str | None]) -> dict[int, tuple]:
+    """Runs, weight, score and rank of each document, by adding up the gains one by one."""
+    counts = {d: run_counts(t) for d, t in docs}
+    all_, wanted = sum(counts.values(), Counter()), sum(map(run_counts, target), Counter())
+    s_all, t_all = all_.total(), wanted.total()
+    found = {}
+    for d, t in docs:
+        weight = 0
+        for b, n in counts[d].items():
+            weight += n * floor(1000 * log((wanted[b] + 1) * (s_all + 10_000) / ((all_[b] + 1) * (t_all + 10_000))))
+        h = int(sha256(f"42:{d}".encode()).hexdigest()[:8], 16)
+        score = weight + floor(-1000 * log(-log((h + 0.5) / 4294967296)))
+        n_words = len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t)))
+        found[d] = [counts[d].total(), weight, score, None, n_words]
+    long_enough = sorted((-f[2], d) for d, f in found.items() if f[4] >= 20)
+    for rank, (_, d) in enumerate(long_enough[: 5 * len(long_enough) // 100], 1):
+        found[d][3] = rank
+    return {d: tuple(f[:4]) for d, f in found.items()}
+
+
+def repaired(rows: list[tuple]) -> tuple:
+    """Faults, cost, audit and transcript of a conversation's (turn, role, text), by trying the edits of
+    one message after the other and keeping the cheapest for each role that they end with."""
+    rows = [(t, " " if r is None else r, " " if x is None else x) for t, r, x in rows]
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1], row[2]))
+    turns = [t for t, _, _ in rows if t is not None]
+    gaps = max(turns) - min(turns) + 1 - len(set(turns)) if turns else 0
+    faults, seen = [], set()
+    for _, role, text in rows:
+        visible = text.strip(SPACE)
+        fault = "blank" if not visible else "duplicate" if (role, text) in seen else "truncated"
+        faults.append(None if fault == "truncated" and visible[-1] in ".!?" else fault)
+        seen.add((role, text))
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in pairwise(rows))
+
+    after = {("", "s"): "s", ("", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
+    names = {"u": "user", "a": "assistant"}
+
+    def inserted(ways: dict) -> dict:
+        for _ in range(2):
+            for state, (cost, audit, lines) in list(ways.items()):
+                for letter, name in names.items():
+                    if (state, letter) in after:
+                        way = (cost + 5, audit + "I", [*lines, f"{name}:"])
+                        ways[letter] = min(way, ways.get(letter, way))
+        return ways
+
+    ways = {"": (0, "", [])}
+    for (_, role, text), fault in zip(rows, faults, strict=True):
+        then: dict = {}
+        for state, (cost, audit, lines) in inserted(ways).items():
+            options = [(state, 2, "D", [])]
+            if fault not in ("blank", "duplicate"):
+                more = 5 * (fault == "truncated")
+                if (state, role[:1]) in after:
+                    options.append((role[:1], more, "K", [f"{role}:{text}"]))
+                options += [(x, 1 + more, "R", [f"{names[x]}:{text}"]) for x in names if (state, x) in after]
+            for new, price, initial, line in options:
+                way = (cost + price, audit + initial, lines + line)
+                then[new] = min(way, then.get(new, way))
+        ways = then
+    ends = inserted(ways)
+    cost, audit, lines = min(ends[state] for state in ("", "a") if state in ends)
+    return gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit, "\n".join(lines)

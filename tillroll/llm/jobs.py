@@ -12,11 +12,13 @@ from tillroll.llm import (
     byte_bpe,
     compression_classifier,
     exact_dedup,
+    language_id,
     near_dedup,
     ppm_score,
     quality_rules,
     repeated_runs,
     source_mixing,
+    target_resampling,
     url_filter,
 )
 
@@ -119,3 +121,20 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc.doc_id", _in_fold("doc.doc_id", 5, 1).alias("held_out"), *[c for c in scored.columns if c != "doc"]
     )
+
+
+def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them; the documents of the fold that is
+    held out measure it."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _in_fold("doc_id", 3, 1)
+    network = language_id.train(docs.where(~held_out))
+    found = language_id.predict_languages(docs, network, carry=["doc_id"]).select("doc.doc_id", "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how much it resembles the texts of ``benchmark``, and its rank if it is drawn."""
+    docs, target = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    ranked = target_resampling.rank_documents(docs, target, carry=["doc_id"])
+    return ranked.select("doc.doc_id", "n_features", "weight", "score", "rank")
