@@ -20,6 +20,7 @@ from tillroll.llm import (
     ppm_score,
     quality_rules,
     repeated_runs,
+    repeated_sentences,
     source_mixing,
     url_filter,
 )
@@ -112,7 +113,7 @@ def test_later_copies_of_sentences_and_lines_go(spark):
     shared = "A passage that both texts hold, word for word. It goes on for a while.\nAnd it ends here, at last."
     rows = [(1, f"First own line\n{shared}\nMore"), (2, f"Second own line\n{shared}\nOther"), (3, None), (4, "Own")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for drop in (repeated_runs.drop_repeated_lines, repeated_runs.drop_repeated_sentences):
+    for drop in (repeated_runs.drop_repeated_lines, repeated_sentences.drop_repeated_sentences):
         texts = {row.doc.doc_id: row.text for row in drop(docs).collect()}
         assert texts == {1: rows[0][1], 2: "Second own line\nOther", 3: "", 4: "Own"}
 
@@ -141,7 +142,7 @@ def test_repeated_runs_of_any_number_of_units_go(spark):
     docs = spark.createDataFrame([(i, "".join(x)) for i, x in enumerate(parts)], "doc_id long, text string")
     # The end of a text counts as a sentence.
     want = brute.without_repeated_runs([[x.strip() + " " for x in [*units, ""]] for units in parts], 3)
-    for row in repeated_runs.drop_repeated_sentences(docs).collect():
+    for row in repeated_sentences.drop_repeated_sentences(docs).collect():
         assert row.text.split() == "".join(want[row.doc.doc_id]).split()
 
 
@@ -191,4 +192,5 @@ def test_empty_tables_give_no_rows(empty):
     assert quality_rules.judge_quality(empty).count() == 0
     assert source_mixing.mix(empty).count() == 0
     assert repeated_runs.drop_repeated_lines(empty).count() == 0
+    assert repeated_sentences.drop_repeated_sentences(empty).count() == 0
     assert ppm_score.score(empty, ppm_score.train(empty)).count() == 0

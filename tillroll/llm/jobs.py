@@ -17,6 +17,7 @@ from tillroll.llm import (
     ppm_score,
     quality_rules,
     repeated_runs,
+    repeated_sentences,
     source_mixing,
     target_resampling,
     url_filter,
@@ -109,7 +110,7 @@ def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_repeated_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without later copies of sentence runs."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    cleaned = repeated_runs.drop_repeated_sentences(docs)
+    cleaned = repeated_sentences.drop_repeated_sentences(docs)
     return cleaned.select("doc.doc_id", "text", F.col("n_units").alias("n_sentences"), "n_removed")
 
 

@@ -44,30 +44,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     )
 
 
-def drop_repeated_sentences(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """As ``drop_repeated_lines``, for runs of at least ``SENTENCES`` consecutive sentences. A sentence
-    ends with ``.``, ``!``, ``?`` or a line break and the space after it; the parts of a sentence
-    between ``,``, ``;`` and ``:`` count as sentences, so that long ones don't hide a copy. Space
-    at its ends and the case of A-Z make no difference; one space counts for each. The end of a
-    text counts as a sentence."""
-
-    def sentences(column: str) -> Column:
-        pattern = F.lit(r"[^.!?,;:\n]*(?:[.!?,;:\n]+[ \t-\r]*|$)")
-        return F.regexp_extract_all(whole(column), pattern, F.lit(0))
-
-    def plain(units: Column) -> Column:
-        """One sentence a line."""
-        spaced = F.transform(units, lambda s: F.concat(F.trim(F.translate(s, "\t\n\x0b\x0c\r", "     ")), F.lit(" ")))
-        return lower_ascii(F.array_join(spaced, "\n"))
-
-    return _drop(docs, sentences, plain, SENTENCES, text, doc_id).select(
-        "doc",
-        F.col("_left").alias("text"),
-        F.size("_units").cast("long").alias("n_units"),
-        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
-    )
-
-
 def _shortest_runs(lines: str, least: int) -> Column:
     """For each line that isn't empty, the shortest run from it on with at least ``least`` such lines
     and ``LEAST_CHARS`` characters. The last lines, which have none, are left out."""
