@@ -97,9 +97,17 @@ def materialize(df: DataFrame, per_core: int | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_work_tables(spark: SparkSession) -> None:
-    """Delete the intermediate tables that ``materialize`` wrote in this run. Call it once the
-    results that read them have been written."""
-    while _work_tables and spark.sparkContext._jsc is not None:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_work_tables.pop())
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def work_tables() -> list[str]:
+    """The folders of the intermediate tables that ``materialize`` wrote in this run and that still
+    stand, oldest first."""
+    return list(_work_tables)
+
+
+def remove_work_tables(spark: SparkSession, tables: list[str] | None = None) -> None:
+    """Delete ``tables``, some of ``work_tables()``, by default all. Call it once the results that read
+    them have been written. Other folders are never touched."""
+    for table in work_tables() if tables is None else tables:
+        if table in _work_tables and spark.sparkContext._jsc is not None:
+            _work_tables.remove(table)
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
