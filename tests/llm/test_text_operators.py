@@ -194,3 +194,14 @@ def test_empty_tables_give_no_rows(empty):
     assert repeated_runs.drop_repeated_lines(empty).count() == 0
     assert repeated_sentences.drop_repeated_sentences(empty).count() == 0
     assert ppm_score.score(empty, ppm_score.train(empty)).count() == 0
+
+
+def test_no_link_is_lost_between_the_only_copies(spark):
+    # The first document is not quite similar enough to the other two, which are.
+    texts = [[f"w{i}" for i in range(200)] for _ in range(3)]
+    for text, places in zip(texts, ([], range(3, 50, 5), range(3, 60, 5)), strict=True):
+        for i in places:
+            text[i] = f"new{i}"
+    docs = {i + 1: " ".join(text) for i, text in enumerate(texts)}
+    found = near_dedup.group_near_copies(spark.createDataFrame(list(docs.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == brute.near_copy_groups(docs)

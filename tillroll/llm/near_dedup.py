@@ -12,8 +12,10 @@ Candidates are confirmed on the full sets. Groups of copies are joined up withou
 their pairs: equal sets count as one, then each document is compared with one candidate at a time
 outside its own group, and only candidates that are still in different groups are compared pair by
 pair in the end. Most of these can be told apart beforehand: a document whose shingles are too
-often found nowhere else can't reach the similarity with any partner of a given size. So no
-confirmed link between groups is lost."""
+often found nowhere else can't reach the similarity with any partner of a given size, and a second
+signature of 2,048 single bits shows how similar two documents are. A pair whose bits differ as they
+would at a similarity of 0.69 is not compared; one link in 40,000 at 0.75 is lost that way, above it
+fewer."""
 
 from __future__ import annotations
 
@@ -32,10 +34,14 @@ WORDS = 5
 CHUNKS, POSITIONS = 8, 4
 PERCENT = 75
 STAR_ROUNDS = 2
+# Two documents of similarity s differ in (1 - s) / 2 of these bits, give or take.
+BITS, MOST_APART = 2048, 317
 
 _RANDOM = np.random.default_rng(20)
 _FLIP = _RANDOM.integers(0, 2**63, CHUNKS * POSITIONS, dtype=np.uint64)[:, None]
 _SPREAD = (_RANDOM.integers(0, 2**63, CHUNKS * POSITIONS, dtype=np.uint64) | np.uint64(1))[:, None]
+_BIT_FLIP = _RANDOM.integers(0, 2**32, BITS, dtype=np.uint32)[:, None]
+_BIT_SPREAD = (_RANDOM.integers(0, 2**32, BITS, dtype=np.uint32) | np.uint32(1))[:, None]
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -73,6 +79,17 @@ def index_keys(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def signature_bits(hashes: np.ndarray) -> np.ndarray:
+    """One bit of the minimum of the set under each of ``BITS`` hash functions, packed."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(BITS, 2**32 - 1, np.uint32)
+    for start in range(0, len(short), 256):
+        part = short[start : start + 256] ^ _BIT_FLIP
+        part *= _BIT_SPREAD
+        np.minimum(least, part.min(axis=1), out=least)
+    return np.packbits(_mixed(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -103,6 +120,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [signature_bits(s.values.to_numpy().view(np.uint64)) for s in batch.column("shingles")]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(bits, pa.list_(pa.int64()))], ["id", "bits"])
+
+
 def group_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable
     over links, itself included) and ``kept`` (whether that is its own id).
@@ -152,17 +175,20 @@ def _join_up(texts: DataFrame, entries: DataFrame) -> DataFrame:
     wanted = texts.join(groups.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     sets = materialize(wanted.mapInArrow(_sets, "id long, shingles array<long>"))
     tested = None
-    for step in range(STAR_ROUNDS + 1):
+    for _ in range(STAR_ROUNDS):
         entries = _between_groups(entries, groups)
-        pairs = _all_pairs(entries, sets) if step == STAR_ROUNDS else _one_partner_each(entries, tested)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        judged = materialize(_judge(pairs, sets), per_core=4)
+        judged = materialize(_judge(_one_partner_each(entries, tested), sets), per_core=4)
         if judged.isEmpty():
             break
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
         groups = _merged(groups, judged.where("linked"))
-    return groups
+    entries = _between_groups(entries, groups)
+    if entries.isEmpty():
+        return groups
+    pairs = _all_pairs(entries, sets)
+    if tested is not None:
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    return _merged(groups, materialize(_judge(pairs, sets).where("linked"), per_core=4))
 
 
 def _between_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -211,13 +237,24 @@ def _all_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
     found = own.join(held, "s").groupBy("id").agg(F.count(F.lit(1)).alias("found"))
     strays = strays.join(found, "id").where("7 * found >= 3 * (n + least_n)")
 
-    others = entries.select(
-        "key", F.col("id").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m")
+    strays = materialize(strays, per_core=4)
+
+    others = entries.join(strays.select("key").distinct(), "key", "left_semi")
+    involved = others.select("id").distinct()
+    keys = others.join(involved, "id").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    marks = sets.join(involved, "id").mapInArrow(_bits, "id long, bits array<long>").join(keys, "id")
+    marks = materialize(marks, per_core=4)
+    others = others.join(marks, "id").select(
+        "key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "n", "bits", "keys")]
     )
-    met = strays.join(others, "key").where(
-        "group <> other_group and (other_group = main or id < other) and 7 * found >= 3 * (n + m)"
+    apart = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(BITS // 64))
+    # A pair comes out only under the first of its shared keys.
+    met = strays.join(marks, "id").join(others, "key").where(
+        F.expr("group <> other_group and (other_group = main or id < other_id) and 7 * found >= 3 * (n + other_n)")
+        & (apart <= MOST_APART)
+        & (F.col("key") == F.array_min(F.array_intersect("keys", "other_keys")))
     )
-    return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    return met.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def _judge(pairs: DataFrame, sets: DataFrame) -> DataFrame:
