@@ -155,7 +155,9 @@ def rank_documents(
     gains = GainPlanes.of(bucket_gains(bucket_counts(docs, text), bucket_counts(target, text)))
     counts = [T.StructField(c, T.LongType()) for c in ("n_words", "n_features", "weight")]
     schema = T.StructType([rows.schema["doc"], rows.schema["_id"], *counts])
-    scored = rows.mapInArrow(_weigher(gains), schema).withColumn("score", F.col("weight") + _noise(F.col("_id")))
+    # Written once, as a sort over all partitions reads its rows twice.
+    scored = materialize(rows.mapInArrow(_weigher(gains), schema))
+    scored = scored.withColumn("score", F.col("weight") + _noise(F.col("_id")))
 
     # Documents that can be drawn come first. Each partition of the sort numbers its own rows.
     order = [F.col("n_words") < MIN_WORDS, F.col("score").desc(), F.col("_id").asc_nulls_last()]
