@@ -33,7 +33,9 @@ from tillroll.session import materialize
 WORDS = 5
 CHUNKS, POSITIONS = 8, 4
 PERCENT = 75
-STAR_ROUNDS = 2
+# Rounds with one candidate for each document end here, or earlier once fewer than one comparison in
+# fifty links two groups. This only shifts work to the last round.
+STAR_ROUNDS, FEWEST_LINKED = 6, 0.02
 # Two documents of similarity s differ in (1 - s) / 2 of these bits, give or take.
 BITS, MOST_APART = 2048, 317
 
@@ -178,10 +180,13 @@ def _join_up(texts: DataFrame, entries: DataFrame) -> DataFrame:
     for _ in range(STAR_ROUNDS):
         entries = _between_groups(entries, groups)
         judged = materialize(_judge(_one_partner_each(entries, tested), sets), per_core=4)
-        if judged.isEmpty():
+        n_pairs, n_linked = judged.agg(F.count(F.lit(1)), F.count_if("linked")).first()
+        if not n_pairs:
             break
         tested = judged.select("a", "b") if tested is None else tested.union(judged.select("a", "b"))
         groups = _merged(groups, judged.where("linked"))
+        if n_linked < FEWEST_LINKED * n_pairs:
+            break
     entries = _between_groups(entries, groups)
     if entries.isEmpty():
         return groups
