@@ -71,7 +71,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add each text's ``token_ids``, their number ``n_tokens`` and whether they decode to the text
     again (``decodes``). Null and empty texts have no tokens. Columns of these names are replaced."""
-    encoded = byte_bpe.encode_texts(docs.drop("n_tokens", "decodes"), rank_file())
+    # Encoding and decoding one after the other takes half the Python processes, each of which holds
+    # the vocabulary.
+    encoded = materialize(byte_bpe.encode_texts(docs.drop("n_tokens", "decodes"), rank_file()))
     decoded = byte_bpe.decode_ids(encoded, rank_file(), decoded="decodes")
     same = F.col("decodes") == whole("text").cast("binary")
     return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decodes": same})
