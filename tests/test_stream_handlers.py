@@ -83,3 +83,14 @@ def test_stream_recommendations_match_batch(spark, tmp_path):
     loading.load_with_quarantine(raw, reference)
     bought = purchases(reference.read("invoice"), reference.read("invoice_details"))
     assert same(store.read("recommendations"), recommend_all_customers(bought, 5))
+
+
+def test_a_new_checkpoint_on_the_same_tables_adds_its_rows(spark, tmp_path):
+    raw, parts = batches(spark, "odd", 2)
+    store = VersionedTables(spark, str(tmp_path / "store"))
+    for i, part in enumerate(parts):
+        part.write.parquet(str(tmp_path / f"landed{i}"))
+        for _ in range(2):  # the second run finds nothing new
+            stream = inc.raw_feed_stream(spark, str(tmp_path / f"landed{i}"), 100)
+            inc.run_until_caught_up(stream, inc.null_profile_handler(store), str(tmp_path / f"checkpoint{i}"), "nulls")
+    assert same(inc.current_null_profile(store), cleaning.null_profile(raw))

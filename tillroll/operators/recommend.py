@@ -203,18 +203,24 @@ def unknown_customers(requests: DataFrame, customers: DataFrame, purchased: Data
     )
 
 
-def recommend_requests(requests: DataFrame, purchased: DataFrame) -> DataFrame:
+def recommend_requests(
+    requests: DataFrame, purchased: DataFrame, neighbours: DataFrame | None = None, largest: int | None = None
+) -> DataFrame:
     """Answer a table of requests (request_id, customer_id, top_n) in one plan.
 
     A valid request gets the rows its customer would get at its own top_n, with error null.
     Others get one row with error null_customer, unknown_customer or bad_top_n (tested in that
-    order) and null result columns. Requests sharing (customer, top_n) share one computation."""
+    order) and null result columns. Requests sharing (customer, top_n) share one computation.
+
+    With stored ``neighbours`` of up to ``largest`` per item no similarity is computed, ``purchased``
+    needs only the requested customers, and a larger top_n is the error model_too_small."""
     buyers = purchased.select("customer_id").distinct().withColumn("_buys", F.lit(True))
     checked = requests.join(buyers, "customer_id", "left").withColumn(
         "error",
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
         .when(F.col("_buys").isNull(), F.lit("unknown_customer"))
-        .when(F.col("top_n") < 0, F.lit("bad_top_n")),
+        .when(F.col("top_n") < 0, F.lit("bad_top_n"))
+        .when(F.col("top_n") > F.lit(largest).cast("int"), F.lit("model_too_small")),
     )
     valid = checked.where(F.col("error").isNull() & (F.col("top_n") > 0))
     targets = valid.select("customer_id", "top_n").distinct()
@@ -222,7 +228,7 @@ def recommend_requests(requests: DataFrame, purchased: DataFrame) -> DataFrame:
     max_top_n = int(max_row["m"] or 0)
     answered_cols = ["request_id", "customer_id", "rec_rank", "stock_code", "score", "error"]
     if max_top_n > 0:
-        recs = recommend_targets(purchased, targets, max_top_n)
+        recs = recommend_targets(purchased, targets, max_top_n, neighbours)
         answered = valid.select("request_id", "customer_id", "top_n").join(
             recs, ["customer_id", "top_n"]
         ).select(*answered_cols[:-1], F.lit(None).cast("string").alias("error"))

@@ -11,7 +11,7 @@ tables; target folders are created fresh under the cluster's shared folder.
 
 from __future__ import annotations
 
-from functools import reduce
+import warnings
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from tillroll.operators import checks, cleaning
 from tillroll.operators import normalize as norm
 from tillroll.schema import QUARANTINE_SCHEMA, STORED_TABLES
 from tillroll.session import materialize, new_work_dir, shared_dir
-from tillroll.sources.csv_text import parse_csv_lines, read_delimited, write_delimited
+from tillroll.sources.csv_text import join_broken_records, parse_csv_lines, read_delimited, write_delimited
 from tillroll.sources.tables import read_raw_lines, read_shop_tables, read_table
 from tillroll.sources.versioned import LoadInterrupted, VersionedTables
 
@@ -127,12 +127,7 @@ def merge_new_keys(
     for name, df in batch.items():
         seen[name] = Observation(f"batch_{name}")
         observed = df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
-        if name in present:
-            stored = store.read(name).select(*[F.col(k).alias(f"_{k}") for k in keys[name]])
-            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys[name]]
-            inserts[name] = observed.join(stored, same, "left_anti")
-        else:
-            inserts[name] = observed
+        inserts[name] = _unstored(observed, store.read(name), keys[name]) if name in present else observed
     staged = store.stage(inserts)
     added = store.commit(staged, "append")
     rows = []
@@ -147,6 +142,77 @@ def merge_new_keys(
     )
 
 
+def _by_key(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
+    """The rows whose key the others have (``left_semi``) or lack (``left_anti``); a null key part matches
+    a null one."""
+    others = others.select(*[F.col(k).alias(f"_{k}") for k in key])
+    return rows.join(others, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], how)
+
+
+def _unstored(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """The batch rows whose key the stored table lacks."""
+    return _by_key(batch, stored, key, "left_anti")
+
+
+def withdraw_file(raw: DataFrame, file_name: str, store: VersionedTables) -> DataFrame:
+    """Take one export file back out of tables that ``load_with_quarantine`` filled from ``raw``, as if it
+    had never been loaded, and publish the corrected tables together.
+
+    Only the keys that occur in the file can change. For these each table's first row is picked again
+    from the rows of the other files; all other stored rows stay as they are. Returns one row per
+    table: rows_before, rows_removed (keys gone), rows_changed (keys with another value) and
+    rows_after."""
+    withdrawn, _ = norm.split_quarantine(raw.where(F.col("file_name") == file_name))
+    others, _ = norm.split_quarantine(raw.where(F.col("file_name") != file_name))
+    before = store.row_counts()
+    tables, rows = {}, []
+    for name in SHOP_NAMES:
+        key, stored = KEYS[name], store.read(name)
+        touched = materialize(withdrawn.select(*key).distinct())
+        again = cleaning.clean_transactions(_by_key(others, touched, key, "left_semi"))
+        picked = materialize(batch_tables(again)[name])
+        tables[name] = _by_key(stored, touched, key, "left_anti").unionByName(picked)
+
+        new = picked.select(F.struct(*stored.columns).alias("_new"))
+        same_key = [F.col(k).eqNullSafe(F.col(f"_new.{k}")) for k in key]
+        same_row = F.struct(*stored.columns).eqNullSafe(F.col("_new"))
+        removed, changed = (
+            _by_key(stored, touched, key, "left_semi")
+            .join(new, same_key, "left")
+            .agg(F.count_if(F.col("_new").isNull()), F.count_if(F.col("_new").isNotNull() & ~same_row))
+            .first()
+        )
+        rows.append((name, before[name], removed, changed, before[name] - removed))
+    tables["quarantine"] = store.read("quarantine").where(F.col("file_name") != file_name)
+    left = store.publish(tables, mode="replace")["quarantine"]
+    rows.append(("quarantine", before["quarantine"], before["quarantine"] - left, 0, left))
+    return store.spark.createDataFrame(
+        rows,
+        "table_name string, rows_before bigint, rows_removed bigint, rows_changed bigint, rows_after bigint",
+    )
+
+
+def expected_counts(batch: dict[str, DataFrame], store: VersionedTables) -> dict[str, int]:
+    """Rows each table should hold once the batch is merged: those stored now plus the new keys."""
+    return {
+        name: store.read(name).count() + _unstored(df, store.read(name), KEYS[name]).count()
+        for name, df in batch.items()
+    }
+
+
+def compare_counts(expected: dict[str, int], store: VersionedTables) -> list[tuple[str, int, int, bool]]:
+    """Count each published table afresh and set it against the rows expected. A difference gives a
+    warning and leaves the load as it is."""
+    store.refresh()
+    rows = []
+    for name, wanted in expected.items():
+        found = store.read(name).count()
+        if found != wanted:
+            warnings.warn(f"table {name} should hold {wanted} rows after the load but holds {found}", stacklevel=2)
+        rows.append((name, wanted, found, found == wanted))
+    return rows
+
+
 def cascade_delete(requests: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The four tables after applying erasure requests (entity customer, invoice or product;
     entity_key the key as text). Deleting a customer removes its invoices and their lines;
@@ -401,5 +467,49 @@ def csv_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_csv_lines(read_table(spark, tables_dir, "retail_csv_text"))
 
 
-def stacked(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def csv_multiline_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded CSV text whose quoted fields hold line breaks, parsed into typed rows, one per record."""
+    return parse_csv_lines(join_broken_records(read_table(spark, tables_dir, "retail_csv_multiline")))
+
+
+def load_count_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the feed into targets holding the shop tables, then compare the rows that each table should
+    hold with those it really holds."""
+    store = VersionedTables(spark, new_work_dir(spark, "count-check"))
+    seed_from_shop(spark, tables_dir, store)
+    kept, _ = norm.split_quarantine(read_raw_lines(spark, tables_dir))
+    batch = batch_tables(materialize(cleaning.clean_transactions(kept)))
+    batch = {name: materialize(table) for name, table in batch.items()}
+    expected = expected_counts(batch, store)
+    merge_new_keys(batch, store, KEYS)
+    schema = "table_name string, expected_rows bigint, actual_rows bigint, ok boolean"
+    return _counts_frame(spark, compare_counts(expected, store), schema)
+
+
+def csv_batch_load_twice_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the same uploads twice into targets holding the shop tables: the second load adds nothing and
+    reports every key of the batch as skipped."""
+    store = VersionedTables(spark, new_work_dir(spark, "csv-twice"))
+    seed_from_shop(spark, tables_dir, store)
+    lines = read_table(spark, tables_dir, "retail_csv_text")
+    first, second = ({row.table_name: row for row in csv_batch_load(lines, store).collect()} for _ in range(2))
+    rows = [
+        (name, a.rows_before, a.rows_after, second[name].rows_after, a.rows_skipped, second[name].rows_skipped)
+        for name, a in first.items()
+    ]
+    return _counts_frame(
+        spark,
+        rows,
+        "table_name string, rows_before bigint, rows_after_first bigint, rows_after_second bigint, "
+        "skipped_first bigint, skipped_second bigint",
+    )
+
+
+def withdraw_file_job(spark: SparkSession, tables_dir: str, file_name: str | None = None) -> DataFrame:
+    """Load the whole feed, then take one export file back out (default: the first by name)."""
+    raw = read_raw_lines(spark, tables_dir)
+    store = VersionedTables(spark, new_work_dir(spark, "withdraw-file"))
+    load_with_quarantine(raw, store)
+    if file_name is None:
+        file_name = raw.agg(F.min("file_name")).first()[0]
+    return withdraw_file(raw, file_name, store)

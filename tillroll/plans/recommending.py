@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import approximate as approx
 from tillroll.operators import recommend as rec
 from tillroll.operators import similarity as sim
+from tillroll.operators.stored_model import StoredModel, store_model
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import VersionedTables
 from tillroll.session import materialize, new_work_dir
@@ -173,15 +174,12 @@ def holdout_hit_rate(
 def build_recommender_model(
     spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N, model_dir: str | None = None
 ) -> DataFrame:
-    """Store the distinct purchases and each item's top_n neighbours as one published version of
-    two tables, so later runs recommend without redoing the similarity work. Returns the
-    neighbour table as stored."""
+    """Store the distinct purchases, each item's top_n neighbours and that size as one published
+    version, so later runs recommend without redoing the similarity work. Returns the neighbour
+    table as stored."""
     model_dir = model_dir or new_work_dir(spark, "recommender-model")
-    purchased = shop_purchases(spark, tables_dir, keep=True)
-    neighbours = sim.item_neighbours(purchased, top_n)
-    store = VersionedTables(spark, model_dir)
-    store.publish({"purchases": purchased, "neighbours": neighbours}, mode="replace")
-    return store.read("neighbours").select("seed", "nb_rank", "cand", "sim")
+    store_model(shop_purchases(spark, tables_dir, keep=True), top_n, VersionedTables(spark, model_dir))
+    return VersionedTables(spark, model_dir).read("neighbours").select("seed", "nb_rank", "cand", "sim")
 
 
 def recommend_from_model_job(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
@@ -195,8 +193,15 @@ def recommend_from_model_job(spark: SparkSession, tables_dir: str, top_n: int =
 def recommend_from_model(spark: SparkSession, model_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Recommendations for every customer read from a stored model of at least top_n
     neighbours per item; equal to recommend_all_customers at the same top_n."""
-    store = VersionedTables(spark, model_dir)
-    return rec.recommend_all_customers(store.read("purchases"), top_n, store.read("neighbours"))
+    return StoredModel(VersionedTables(spark, model_dir)).recommend_all_customers(top_n)
+
+
+def serve_requests_from_model(spark: SparkSession, tables_dir: str, model_top_n: int = 20) -> DataFrame:
+    """Store a model of the shop's purchases, then answer the request table from it alone."""
+    model_dir = new_work_dir(spark, "recommender-model")
+    build_recommender_model(spark, tables_dir, model_top_n, model_dir)
+    model = StoredModel(VersionedTables(spark, model_dir))
+    return model.answer_requests(read_table(spark, tables_dir, "rec_requests"))
 
 
 def linked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ that integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillroll.schema import CSV_HEADER_TO_COLUMN, CSV_NULL_TOKENS, CSV_ROW_SCHEMA
+from tillroll.session import materialize
 
 # A text that never occurs in a field, handed to the CSV parser as its null marker so that it
 # returns every field as text and the null rules below stay in one place.
@@ -101,6 +102,57 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Lines of a file that one task walks through in order when records are put together.
+BLOCK_LINES = 10_000
+
+
+def join_broken_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """(file_name, line_no, line) with one row per record, for files whose quoted fields hold line
+    breaks. ``line`` is the whole record, each break in it as one line feed, and ``line_no`` the line
+    on which it starts. Empty lines between records are left out; those inside quotes stay.
+
+    A line starts a record when an even number of quotes stands before it in its file, since a
+    quote inside a quoted field is doubled. Quotes are added up per block of lines, then over the
+    blocks, and then line by line within each block, so a large file is spread over many tasks. A
+    file whose last quote is still open makes the job fail."""
+    numbered = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        (F.length("line") - F.length(F.replace("line", F.lit('"')))).alias("_quotes"),
+        F.floor(F.col("line_no") / block_lines).alias("_block"),
+    )
+    of_file = Window.partitionBy("file_name")
+    earlier_blocks = of_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = numbered.groupBy("file_name", "_block").agg(F.sum("_quotes").alias("_n"))
+    borders = totals.select(
+        "file_name",
+        "_block",
+        F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)).alias("_before"),
+        (F.sum("_n").over(of_file) % 2 == 1).alias("_unclosed"),
+    )
+    in_block = Window.partitionBy("file_name", "_block").orderBy("line_no")
+    quotes = F.col("_before") + F.sum("_quotes").over(in_block) - F.col("_quotes")
+    failure = F.raise_error(F.concat(F.lit("a quote is still open at the end of "), F.col("file_name")))
+    starts = F.when(F.col("_unclosed"), failure.cast("int")).when(quotes % 2 == 0, F.col("line_no"))
+    placed = materialize(
+        numbered.join(borders, ["file_name", "_block"])
+        .withColumn("_start", starts)
+        .withColumn("_start", F.last("_start", ignorenulls=True).over(in_block))
+        .select("file_name", "_block", "line_no", "line", "_start")
+    )
+    # The first lines of a block may go on with a record from an earlier one.
+    last_starts = placed.groupBy("file_name", "_block").agg(F.max("_start").alias("_last"))
+    carried = last_starts.select("file_name", "_block", F.max("_last").over(earlier_blocks).alias("_carried"))
+    whole = (
+        placed.join(carried, ["file_name", "_block"])
+        .groupBy("file_name", F.coalesce("_start", "_carried").alias("line_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+        .select("file_name", "line_no", F.array_join("_lines.line", "\n").alias("line"))
+    )
+    return whole.where("line <> ''")
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV files from ``path`` and parse them like uploaded text lines."""
     files = spark.read.option("wholetext", "true").text(path)

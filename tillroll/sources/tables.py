@@ -64,6 +64,7 @@ DELETE_REQUESTS_SCHEMA = StructType(
 TABLE_SCHEMAS: dict[str, StructType] = {
     "retail_lines": RAW_SCHEMA,
     "retail_csv_text": CSV_TEXT_SCHEMA,
+    "retail_csv_multiline": CSV_TEXT_SCHEMA,
     "shop_customer": SHOP_CUSTOMER_SCHEMA,
     "shop_invoice": SHOP_INVOICE_SCHEMA,
     "shop_product": SHOP_PRODUCT_SCHEMA,

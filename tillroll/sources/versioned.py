@@ -23,7 +23,6 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,12 +58,17 @@ class VersionedTables:
     def _read_latest(self) -> list:
         """The newest version's log rows, in one job: one row per (table, segment), bounded by
         the tables and the segments a table keeps between compactions."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-            newest = log.agg(F.max("version").alias("_v"))
-            return log.join(newest, log.version == newest._v).drop("_v").collect()
-        except AnalysisException:
+        if not self._has_log():
             return []
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
+        newest = log.agg(F.max("version").alias("_v"))
+        return log.join(newest, log.version == newest._v).drop("_v").collect()
+
+    def _has_log(self) -> bool:
+        """Whether anything was ever published here. A log that exists but can't be read is an error,
+        not an empty target."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.log_dir)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def refresh(self) -> None:
         """Forget the cached state, to see versions committed by another writer."""
@@ -104,10 +108,13 @@ class VersionedTables:
         """Rows per table in the newest version, from the log, without reading the data."""
         return {t: e["rows"] for t, e in self._state().items()}
 
-    def stage(self, tables: dict[str, DataFrame], interrupt_after: int | None = None) -> "Staged":
+    def stage(
+        self, tables: dict[str, DataFrame], interrupt_after: int | None = None, split_by: str | None = None
+    ) -> "Staged":
         """Write each table's rows into a fresh folder that no reader sees yet. Returns the staged
         folders, readable for checks before they are committed. ``interrupt_after`` stops after
-        that many tables are written (a failure drill)."""
+        that many tables are written (a failure drill). Tables with a column ``split_by`` get a
+        subfolder for each of its values, so readers that filter by it open only those."""
         staged = Staged(self)
         for i, (name, df) in enumerate(tables.items()):
             if interrupt_after is not None and i >= interrupt_after:
@@ -115,16 +122,18 @@ class VersionedTables:
             segment = uuid.uuid4().hex
             path = f"{self.root}/data/{name}/{segment}"
             counted = Observation(f"rows_{segment}")
-            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+            writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            if split_by in df.columns:
+                writer = writer.partitionBy(split_by)
+            writer.parquet(path)
             staged.add(name, segment, path, df.schema, int(counted.get["rows"]))
         return staged
 
     def has_txn(self, txn: str) -> bool:
         """Whether a commit tagged ``txn`` is already in the log."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
-        except AnalysisException:
+        if not self._has_log():
             return False
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir)
         return not log.where(log.txn == txn).isEmpty()
 
     def commit(self, staged: "Staged", mode: str = "append", txn: str | None = None) -> dict[str, int]:
@@ -164,11 +173,12 @@ class VersionedTables:
         mode: str = "append",
         interrupt_after: int | None = None,
         txn: str | None = None,
+        split_by: str | None = None,
     ) -> dict[str, int]:
         """Stage and commit in one step: all tables become visible together or not at all."""
         if txn is not None and self.has_txn(txn):
             return {}
-        return self.commit(self.stage(tables, interrupt_after), mode, txn)
+        return self.commit(self.stage(tables, interrupt_after, split_by), mode, txn)
 
 
 class Staged:

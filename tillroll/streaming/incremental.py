@@ -5,7 +5,7 @@ Design. Each job is a file-source stream with a declared schema; Spark's checkpo
 which files each micro-batch took, so a stopped job restarts where it left off and never reads
 a file twice. Every micro-batch is turned into a *partial* result whose merge is associative
 and commutative (the first row per key by row_id, or counts), and appended to a change log
-kept as a versioned table. Each append is tagged with the query name and micro-batch id, so a
+kept as a versioned table. Each append is tagged with the query's id and micro-batch id, so a
 batch replayed after a failure is not appended twice. The current table is the merge of its
 log: taking the first row per key again over all logged rows gives exactly what one batch run
 over all input gives, however late a row with a smaller row_id arrives. ``compact`` replaces a
@@ -71,8 +71,12 @@ def run_until_caught_up(stream: DataFrame, handler: BatchHandler, checkpoint_dir
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
-def _txn(name: str, batch_id: int) -> str:
-    return f"{name}:{batch_id}"
+def _txn(name: str, batch_id: int, batch: DataFrame) -> str:
+    """The tag of a micro-batch's commit. It holds the streaming query's id, which a restart takes over
+    from the checkpoint; with a new checkpoint the batches count from 0 again under a new id, so
+    they are not taken for batches already stored."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}:{query}:{batch_id}" if query else f"{name}:{batch_id}"
 
 
 # Every this many micro-batches a handler replaces its logs by their merged content, so a
@@ -93,10 +97,10 @@ def null_profile_handler(
     store: VersionedTables, name: str = "null_profile", compact_every: int = COMPACT_EVERY
 ) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"null_counts": cleaning.null_profile(batch)}, txn=_txn(name, batch_id))
+        store.publish({"null_counts": cleaning.null_profile(batch)}, txn=_txn(name, batch_id, batch))
         if _compact_due(batch_id, compact_every):
             merged = current_null_profile(store)
-            store.publish({"null_counts": merged}, "replace", txn=_txn(name + "-compact", batch_id))
+            store.publish({"null_counts": merged}, "replace", txn=_txn(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -117,10 +121,10 @@ def dedup_handler(
 ) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners = cleaning.dedup_rows(cleaning.drop_corrupt(batch))
-        store.publish({"dedup_log": winners}, txn=_txn(name, batch_id))
+        store.publish({"dedup_log": winners}, txn=_txn(name, batch_id, batch))
         if _compact_due(batch_id, compact_every):
             merged = current_dedup_rows(store)
-            store.publish({"dedup_log": merged}, "replace", txn=_txn(name + "-compact", batch_id))
+            store.publish({"dedup_log": merged}, "replace", txn=_txn(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -145,9 +149,9 @@ def clean_load_handler(
     log each table's first row per key within the batch, with its row_id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish(clean_load_parts(batch), txn=_txn(name, batch_id))
+        store.publish(clean_load_parts(batch), txn=_txn(name, batch_id, batch))
         if _compact_due(batch_id, compact_every):
-            compact_clean_load(store, txn=_txn(name + "-compact", batch_id))
+            compact_clean_load(store, txn=_txn(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -235,7 +239,7 @@ def cooccurrence_handler(
     per batch grows with the affected customers' baskets, not with all customers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        txn = _txn(name, batch_id)
+        txn = _txn(name, batch_id, batch)
         if store.has_txn(txn):
             return
         parts = clean_load_parts(batch)
@@ -265,7 +269,7 @@ def cooccurrence_handler(
         if _compact_due(batch_id, compact_every):
             merged = {f"{t}_log": cleaning.first_by(store.read(f"{t}_log"), norm.TABLE_KEYS[t]) for t in TABLES}
             merged["co_log"] = current_cooccurrence(store)
-            store.publish(merged, mode="replace", txn=_txn(name + "-compact", batch_id))
+            store.publish(merged, mode="replace", txn=_txn(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -293,7 +297,7 @@ def recommendations_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         update_counts(batch, batch_id)
-        txn = _txn(name + "-recs", batch_id)
+        txn = _txn(name + "-recs", batch_id, batch)
         if store.has_txn(txn):
             return
         purchased = current_purchases(store)
@@ -312,7 +316,7 @@ def recommendations_handler(
 
 def csv_scan_handler(store: VersionedTables, name: str = "csv_scan") -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"csv_rows": parse_csv_lines(number_lines(batch))}, txn=_txn(name, batch_id))
+        store.publish({"csv_rows": parse_csv_lines(number_lines(batch))}, txn=_txn(name, batch_id, batch))
 
     return handle
 
