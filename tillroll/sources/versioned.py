@@ -33,6 +33,10 @@ LOG_SCHEMA = (
 )
 
 
+# Data folders written by this process.
+_written: set[str] = set()
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by a publish asked to stop part way (a failure drill)."""
 
@@ -125,10 +129,29 @@ class VersionedTables:
             writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
             if split_by in df.columns:
                 writer = writer.partitionBy(split_by)
+            _written.add(path)
             writer.parquet(path)
             staged.add(name, segment, path, df.schema, int(counted.get["rows"]))
         return staged
 
+    def remove_old_versions(self) -> list[str]:
+        """Delete the data folders of earlier versions, so that rows taken out of the tables are gone from
+        storage too. Jobs still reading an earlier version fail.
+
+        Only folders that this process wrote are deleted; the others are returned."""
+        log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir).where("segment <> ''")
+        segments = {(r["table_name"], r["segment"]) for r in log.select("table_name", "segment").distinct().collect()}
+        current = {(r["table_name"], r["segment"]) for r in self._log()}
+        left = []
+        for table, segment in sorted(segments - current):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/data/{table}/{segment}")
+            files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if f"{self.root}/data/{table}/{segment}" in _written:
+                files.delete(path, True)
+            elif files.exists(path):
+                left.append(f"{self.root}/data/{table}/{segment}")
+        return left
+
     def has_txn(self, txn: str) -> bool:
         """Whether a commit tagged ``txn`` is already in the log."""
         if not self._has_log():

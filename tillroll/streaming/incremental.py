@@ -28,6 +28,7 @@ from tillroll.operators import normalize as norm
 from tillroll.operators.recommend import recommend_all_customers
 from tillroll.operators.similarity import cosine, item_buyers, item_cooccurrence, rank_neighbours
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
+from tillroll.session import materialize
 from tillroll.sources.csv_text import number_lines, parse_csv_lines
 from tillroll.sources.versioned import VersionedTables
 
@@ -44,15 +45,27 @@ def raw_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 
 
 def csv_upload_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Uploaded CSV files landing in ``landing_dir``, one row per whole file (value plus the
-    file's metadata), so every file's header arrives in the same micro-batch as its lines."""
-    return (
+    """The lines of uploaded CSV files landing in ``landing_dir``: (file_name, line_no, line, arrival).
+    Each file is read as one text, so its header arrives in the same micro-batch as its lines."""
+    files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_dir)
         .select("value", F.col("_metadata"))
     )
+    return number_lines(files).withColumn("arrival", F.col("file_name"))
+
+
+def csv_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Uploads that land as Parquet files of numbered text lines, as ``csv_upload_stream`` gives them. A file
+    may hold several uploads, each of them whole; no task needs an upload's text in one piece."""
+    return (
+        spark.readStream.schema("file_name string, line_no int, line string")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing_dir)
+        .select("*", F.col("_metadata.file_path").alias("arrival"))
+    )
 
 
 def run_until_caught_up(stream: DataFrame, handler: BatchHandler, checkpoint_dir: str, name: str) -> None:
@@ -71,7 +84,7 @@ def run_until_caught_up(stream: DataFrame, handler: BatchHandler, checkpoint_dir
         raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
 
-def _txn(name: str, batch_id: int, batch: DataFrame) -> str:
+def commit_tag(name: str, batch_id: int, batch: DataFrame) -> str:
     """The tag of a micro-batch's commit. It holds the streaming query's id, which a restart takes over
     from the checkpoint; with a new checkpoint the batches count from 0 again under a new id, so
     they are not taken for batches already stored."""
@@ -84,7 +97,7 @@ def _txn(name: str, batch_id: int, batch: DataFrame) -> str:
 COMPACT_EVERY = 50
 
 
-def _compact_due(batch_id: int, every: int) -> bool:
+def compact_due(batch_id: int, every: int) -> bool:
     return every > 0 and batch_id % every == every - 1
 
 
@@ -97,10 +110,10 @@ def null_profile_handler(
     store: VersionedTables, name: str = "null_profile", compact_every: int = COMPACT_EVERY
 ) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"null_counts": cleaning.null_profile(batch)}, txn=_txn(name, batch_id, batch))
-        if _compact_due(batch_id, compact_every):
+        store.publish({"null_counts": cleaning.null_profile(batch)}, txn=commit_tag(name, batch_id, batch))
+        if compact_due(batch_id, compact_every):
             merged = current_null_profile(store)
-            store.publish({"null_counts": merged}, "replace", txn=_txn(name + "-compact", batch_id, batch))
+            store.publish({"null_counts": merged}, "replace", txn=commit_tag(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -121,10 +134,10 @@ def dedup_handler(
 ) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         winners = cleaning.dedup_rows(cleaning.drop_corrupt(batch))
-        store.publish({"dedup_log": winners}, txn=_txn(name, batch_id, batch))
-        if _compact_due(batch_id, compact_every):
+        store.publish({"dedup_log": winners}, txn=commit_tag(name, batch_id, batch))
+        if compact_due(batch_id, compact_every):
             merged = current_dedup_rows(store)
-            store.publish({"dedup_log": merged}, "replace", txn=_txn(name + "-compact", batch_id, batch))
+            store.publish({"dedup_log": merged}, "replace", txn=commit_tag(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -149,9 +162,9 @@ def clean_load_handler(
     log each table's first row per key within the batch, with its row_id."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish(clean_load_parts(batch), txn=_txn(name, batch_id, batch))
-        if _compact_due(batch_id, compact_every):
-            compact_clean_load(store, txn=_txn(name + "-compact", batch_id, batch))
+        store.publish(clean_load_parts(batch), txn=commit_tag(name, batch_id, batch))
+        if compact_due(batch_id, compact_every):
+            compact_clean_load(store, txn=commit_tag(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -239,8 +252,8 @@ def cooccurrence_handler(
     per batch grows with the affected customers' baskets, not with all customers."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        txn = _txn(name, batch_id, batch)
-        if store.has_txn(txn):
+        txn = commit_tag(name, batch_id, batch)
+        if store.hascommit_tag(txn):
             return
         parts = clean_load_parts(batch)
         present = set(store.tables())
@@ -266,10 +279,10 @@ def cooccurrence_handler(
             delta.groupBy("seed", "cand").agg(F.sum("co").alias("co")).where(F.col("co") != 0)
         )
         store.publish(parts, txn=txn)
-        if _compact_due(batch_id, compact_every):
+        if compact_due(batch_id, compact_every):
             merged = {f"{t}_log": cleaning.first_by(store.read(f"{t}_log"), norm.TABLE_KEYS[t]) for t in TABLES}
             merged["co_log"] = current_cooccurrence(store)
-            store.publish(merged, mode="replace", txn=_txn(name + "-compact", batch_id, batch))
+            store.publish(merged, mode="replace", txn=commit_tag(name + "-compact", batch_id, batch))
 
     return handle
 
@@ -297,8 +310,8 @@ def recommendations_handler(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         update_counts(batch, batch_id)
-        txn = _txn(name + "-recs", batch_id, batch)
-        if store.has_txn(txn):
+        txn = commit_tag(name + "-recs", batch_id, batch)
+        if store.hascommit_tag(txn):
             return
         purchased = current_purchases(store)
         buyers = item_buyers(purchased)
@@ -315,20 +328,24 @@ def recommendations_handler(
 
 
 def csv_scan_handler(store: VersionedTables, name: str = "csv_scan") -> BatchHandler:
+    """Handles micro-batches of CSV lines. An upload is taken once, whole: if its name arrives again, even
+    with other content, the later one is left out."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.publish({"csv_rows": parse_csv_lines(number_lines(batch))}, txn=_txn(name, batch_id, batch))
+        uploads = batch.groupBy("file_name").agg(F.min("arrival").alias("arrival"))
+        if "csv_files" in store.tables():
+            uploads = uploads.join(store.read("csv_files"), "file_name", "left_anti")
+        uploads = materialize(uploads)
+        lines = batch.join(uploads, ["file_name", "arrival"], "left_semi").drop("arrival")
+        parts = {"csv_rows": parse_csv_lines(lines), "csv_files": uploads.select("file_name")}
+        store.publish(parts, txn=commit_tag(name, batch_id, batch))
 
     return handle
 
 
 def current_csv_rows(store: VersionedTables) -> DataFrame:
-    """Parsed CSV rows, one per (file_name, line_no): a file that arrives again under the same
-    name adds nothing, since its rows share those keys."""
-    rows = store.read("csv_rows")
-    keys = ["file_name", "line_no"]
-    rest = [c for c in rows.columns if c not in keys]
-    picked = rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r"))
-    return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    """Parsed CSV rows of all uploads that arrived, one per (file_name, line_no)."""
+    return store.read("csv_rows")
 
 
 def stacked_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -348,6 +365,7 @@ __all__ = [
     "clean_load_parts",
     "compact_clean_load",
     "cooccurrence_handler",
+    "csv_line_stream",
     "csv_scan_handler",
     "csv_upload_stream",
     "current_cooccurrence",
