@@ -109,6 +109,16 @@ def test_token_ids_match_the_public_encoder_and_decode_to_the_text(docs):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_repeated_windows_of_a_very_long_text_are_counted_exactly(spark, tmp_path):
+    # A million different words, among which two windows agree in all bits of the hash that are left; and
+    # the same text with its first four words once more at its end.
+    words = list(map(str, range(27_000_000, 28_000_000)))
+    (tmp_path / "texts").write_text(" ".join(words) + "\n" + " ".join(words + words[:4]) + "\n")
+    texts = spark.read.text(str(tmp_path / "texts")).withColumnRenamed("value", "_text")
+    found = quality_rules.text_counts(texts).select("n_words", "n_repeat_words").collect()
+    assert sorted(map(tuple, found)) == [(1_000_000, 0), (1_000_004, 8)]
+
+
 def test_later_copies_of_sentences_and_lines_go(spark):
     shared = "A passage that both texts hold, word for word. It goes on for a while.\nAnd it ends here, at last."
     rows = [(1, f"First own line\n{shared}\nMore"), (2, f"Second own line\n{shared}\nOther"), (3, None), (4, "Own")]

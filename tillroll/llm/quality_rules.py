@@ -29,8 +29,9 @@ def text_counts(rows: DataFrame, text: str = "_text") -> DataFrame:
     """``rows`` with the counts of each whole text (see ``judge_quality``) and ``n_capitals``.
 
     Words in repeated three-word windows are found by sorting: each window becomes one number, its
-    hash with the low bits replaced by its place, so equal windows are neighbours. The words that
-    the repeated windows cover are then summed from place to place."""
+    hash with the low bits replaced by its place, so equal windows are neighbours. In very long texts
+    few bits of the hash are left, so neighbours are confirmed by their words. The words that the
+    repeated windows cover are then summed from place to place."""
     lines = F.filter(F.split(whole(text), "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
     place_bits = F.length(F.bin(F.size("_words")))
     low = F.expr("shiftleft(1L, _bits) - 1")
@@ -43,8 +44,12 @@ def text_counts(rows: DataFrame, text: str = "_text") -> DataFrame:
         .bitwiseOR(i.cast("long")),
     )
 
+    def window_words(x: Column) -> Column:
+        return F.slice("_words", (x.bitwiseAND(F.col("_low")) + 1).cast("int"), F.lit(3))
+
     def same(x: Column, y: Column) -> Column:
-        return F.coalesce(x.bitwiseXOR(y) <= F.col("_low"), F.lit(False)) & (x.bitwiseXOR(y) >= 0)
+        differing = x.bitwiseXOR(y)
+        return F.coalesce(differing.between(0, F.col("_low")), F.lit(False)) & (window_words(x) == window_words(y))
 
     repeated = F.filter(
         "_windows",
