@@ -39,6 +39,8 @@ def test_clean_load_handler_matches_batch_load(spark, tmp_path):
     current = inc.current_tables(store)
     for name in ["customer", "invoice", "product", "invoice_details", "quarantine"]:
         assert same(current[name], reference.read(name)), name
+    for name, written in inc.write_clean_tables(store).items():
+        assert same(written, reference.read(name)), name
 
 
 def test_dedup_and_null_profile_handlers(spark, tmp_path):
@@ -50,7 +52,7 @@ def test_dedup_and_null_profile_handlers(spark, tmp_path):
         dedup(part, i)
         nulls(part, i)
         nulls(part, i)
-    assert same(inc.current_dedup_rows(store), cleaning.dedup_rows(cleaning.drop_corrupt(raw)))
+    assert same(inc.write_dedup_rows(store), cleaning.dedup_rows(cleaning.drop_corrupt(raw)))
     assert same(inc.current_null_profile(store), cleaning.null_profile(raw))
 
 

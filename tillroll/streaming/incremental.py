@@ -148,6 +148,12 @@ def current_dedup_rows(store: VersionedTables) -> DataFrame:
     return cleaning.dedup_rows(store.read("dedup_log"))
 
 
+def write_dedup_rows(store: VersionedTables) -> DataFrame:
+    """Write the rows as they stand after the last micro-batch as table ``dedup_rows``, and read it."""
+    store.publish({"dedup_rows": current_dedup_rows(store)}, mode="replace")
+    return store.read("dedup_rows")
+
+
 # ---------------------------------------------------------------------------------------------
 # Cleaned and normalised tables, with quarantine.
 # ---------------------------------------------------------------------------------------------
@@ -197,6 +203,14 @@ def current_tables(
     return out
 
 
+def write_clean_tables(store: VersionedTables) -> dict[str, DataFrame]:
+    """Write the four tables as they stand after the last micro-batch, in stored form and as one version,
+    and read them together with ``quarantine``, to which each micro-batch appends."""
+    current = current_tables(store)
+    store.publish({name: current[name] for name in TABLES}, mode="replace")
+    return {name: store.read(name) for name in [*TABLES, "quarantine"]}
+
+
 def _logs(store: VersionedTables, extra: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
     present = set(store.tables())
     names = [f"{t}_log" for t in TABLES] + ["quarantine"]
@@ -380,4 +394,6 @@ __all__ = [
     "recommendations_handler",
     "run_until_caught_up",
     "stacked_counts",
+    "write_clean_tables",
+    "write_dedup_rows",
 ]
