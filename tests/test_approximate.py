@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.fixtures import purchases_frame
+from tillroll.operators import approximate
+from tillroll.operators.recommend import recommend_all_customers
 from tillroll.plans import recommending
 
 
@@ -65,16 +68,35 @@ def test_approximate_recommendations_keep_the_shape(spark):
     assert recs.groupBy("customer_id").agg(F.max("rec_rank").alias("m")).where("m > 5").isEmpty()
 
 
-def test_precise_sketch_path_within_bounds(spark):
-    from tillroll.operators import approximate
+def test_buyers_are_counted_exactly_whatever_their_ids(spark):
+    # Made-up purchases: ids around the borders of the bitmaps, zero and negative ones, repeats and nulls.
+    ids = [-40_000, -1, 0, 1, 32_767, 32_768, 32_769, 2**40]
+    rows = [(c, item) for item, n in (("A", 8), ("B", 3), ("C", 1)) for c in ids[:n]]
+    linked = spark.createDataFrame([*rows, *rows[:5], (None, "A"), (1, None)], "customer_id long, stock_code string")
+    found = {r.stock_code: r.n_buyers_est for r in approximate.approx_item_buyers(linked).collect()}
+    assert found == {"A": 8.0, "B": 3.0, "C": 1.0}
+    top = approximate.approx_top_items(linked, 2).collect()
+    assert [tuple(r) for r in top] == [(1, "A", 8.0), (2, "B", 3.0)]
+    assert approximate.approx_top_items(linked, 0).count() == 0
 
+
+def test_recommendations_reach_partners_with_far_more_buyers(spark):
+    # "rare" is bought only along with "best", which has 150 times as many buyers: their similarity is
+    # below the bound, and still the best that "rare" has.
+    baskets = {c: ["best"] + ["common"] * (c % 2) for c in range(300)} | {0: ["best", "rare"], 1: ["best", "rare"]}
+    baskets |= {1000: ["rare"], 1001: ["common", "also"], 1002: ["also"]}
+    purchased = purchases_frame(spark, {c: sorted(set(items)) for c, items in baskets.items()})
+    wanted = sorted(map(tuple, recommend_all_customers(purchased, 1).collect()))
+    assert (1000, "best") in [(c, item) for c, _, item, _ in wanted]
+    assert sorted(map(tuple, approximate.approx_recommendations(purchased, 1, 0.3).collect())) == wanted
+
+
+def test_recommendations_equal_the_exact_ones_from_fewer_pairs(spark):
     d = data_dir("sf0.01")
-    exact = {
-        r["stock_code"]: r["n"]
-        for r in recommending.shop_purchases(spark, d).groupBy("stock_code").agg(F.count("*").alias("n")).collect()
-    }
-    est = approximate.approx_item_buyers(recommending.linked_lines(spark, d), exact_below=10).collect()
-    assert sorted(r["stock_code"] for r in est) == sorted(exact)
-    errors = sorted(abs(r["n_buyers_est"] - exact[r["stock_code"]]) / exact[r["stock_code"]] for r in est)
-    assert errors[-1] <= 0.05
-    assert sum(e <= 0.02 for e in errors) >= 0.95 * len(errors)
+    assert same_rows(recommending.approx_recommendations(spark, d), recommending.recommend_all_customers(spark, d))
+    purchased = recommending.shop_purchases(spark, d)
+    assert approximate.pruned_pairs(purchased, 0.3).count() < recommending.item_cooccurrence(spark, d).count()
+
+
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

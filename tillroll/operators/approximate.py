@@ -1,17 +1,15 @@
-"""Approximate item statistics for catalogs and customer bases too large for exact pair counts.
+"""Item statistics for catalogs and customer bases too large for the plain pair and buyer counts.
 
-* Buyer counts per item come from HyperLogLog++ sketches (``approx_count_distinct``), merged
-  map-side: a coarse sketch for every item, exact counts for items with few buyers, and a
-  precise sketch only for the few items with many.
-* The most-bought items are found from the coarse sketches and then counted exactly, for the
-  few candidates only.
+* Buyers per item are counted in bitmaps of 32,768 customers each, merged map-side. A bitmap is 4 KB
+  however many invoice lines fall into it, so a best seller's lines shrink to the customer base
+  divided by that number.
 * Similar pairs above a threshold t use an exact bound to skip work: for binary vectors
   sim(i, j) <= sqrt(min(n_i, n_j) / max(n_i, n_j)), so a pair whose buyer counts differ by more
   than a factor 1 / t^2 cannot reach t and is never generated. This prunes the pairs of a best
   seller with rarely bought items, which dominate the pair count; the pairs kept are counted
   exactly, so no qualifying pair is lost and estimates carry no error.
-* Recommendations use neighbour lists built from those pruned pairs: partners below the
-  threshold are treated as similarity 0.
+* Recommendations use the same bound. Items that have enough partners above the threshold need no
+  other pairs; only the rest have all of theirs counted.
 """
 
 from __future__ import annotations
@@ -28,85 +26,32 @@ from tillroll.operators.similarity import (
     cosine,
     item_buyers,
     rank_neighbours,
+    similar_pairs,
 )
 from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.session import materialize
 
-# Relative standard deviation of the precise buyer-count sketches: 2^15 registers per item, a
-# standard error of about 0.6%. Only items with many buyers get one.
-SKETCH_RSD = 0.008
-# A coarse sketch (512 registers, a few hundred bytes per item) classifies every item first.
-COARSE_RSD = 0.05
-# Items the coarse sketch puts below this are counted exactly: a hash collision moves a small
-# count by a large fraction, and counting a small item exactly costs at most this many pairs.
-EXACT_BELOW = 5000
 
-
-def _valid(linked: DataFrame) -> DataFrame:
-    return linked.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
-
-
-def _coarse(linked: DataFrame) -> DataFrame:
-    return _valid(linked).groupBy("stock_code").agg(
-        F.approx_count_distinct("customer_id", COARSE_RSD).cast("double").alias("coarse")
-    )
-
-
-def _exact_counts(linked: DataFrame, items: DataFrame, name: str) -> DataFrame:
-    return (
-        _valid(linked)
-        .join(items, "stock_code", "left_semi")
-        .select("stock_code", "customer_id")
-        .distinct()
-        .groupBy("stock_code")
-        .agg(F.count(F.lit(1)).cast("double").alias(name))
+def approx_item_buyers(linked: DataFrame) -> DataFrame:
+    """(stock_code, n_buyers_est) from invoice lines joined to their customer (customer_id,
+    stock_code, repeats allowed). Lines without a customer or a code don't count. The bitmaps leave no
+    error."""
+    seen = linked.where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull())
+    bitmaps = seen.groupBy("stock_code", F.bitmap_bucket_number("customer_id").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("customer_id")).alias("_buyers")
     )
+    buyers = F.sum(F.bitmap_count("_buyers")).cast("double")
+    return bitmaps.groupBy("stock_code").agg(buyers.alias("n_buyers_est"))
 
 
-def approx_item_buyers(
-    linked: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """(stock_code, n_buyers_est) from invoice lines joined to their customer (customer_id,
-    stock_code, repeats allowed).
-
-    A coarse sketch per item sorts items into small and large. Small items are counted exactly
-    (their distinct pairs are few by definition); large items, of which there are at most
-    distinct pairs / EXACT_BELOW, get a precise sketch computed over their lines only, so the
-    large sketch buffers exist for few items. No item's pairs are shuffled whole."""
-    coarse = _coarse(linked)
-    small = coarse.where(F.col("coarse") < exact_below).select("stock_code")
-    large = coarse.where(F.col("coarse") >= exact_below).select("stock_code")
-    exact = _exact_counts(linked, small, "n_buyers_est")
-    precise = (
-        _valid(linked)
-        .join(large, "stock_code", "left_semi")
-        .groupBy("stock_code")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("n_buyers_est"))
-    )
-    return exact.unionByName(precise)
-
-
-def approx_top_items(linked: DataFrame, k: int = 100, margin: float = 0.7) -> DataFrame:
-    """(top_rank, stock_code, buyers_est) for the k items with the most buyers.
-
-    Coarse sketch estimates pick the candidates (every item whose estimate is at least
-    ``margin`` times the k-th largest, a margin far wider than the sketch error); the
-    candidates' buyers are then counted exactly, and the top k by that count (ties by code) are
-    returned."""
-    empty = "top_rank int, stock_code string, buyers_est double"
-    if k <= 0:
-        return linked.sparkSession.createDataFrame([], empty)
-    estimates = _coarse(linked)
-    kth = estimates.orderBy(F.col("coarse").desc()).limit(k).agg(F.min("coarse")).collect()[0][0]
-    if kth is None:
-        return linked.sparkSession.createDataFrame([], empty)
-    candidates = estimates.where(F.col("coarse") >= F.lit(kth * margin)).select("stock_code")
-    exact = _exact_counts(linked, candidates, "buyers_est")
-    top = exact.orderBy(F.col("buyers_est").desc(), F.col("stock_code")).limit(k)
+def approx_top_items(linked: DataFrame, k: int = 100) -> DataFrame:
+    """(top_rank, stock_code, buyers_est) for the k items with the most buyers, ties by code."""
+    order = [F.col("buyers_est").desc(), F.col("stock_code")]
+    buyers = approx_item_buyers(linked).withColumnRenamed("n_buyers_est", "buyers_est")
     # The ranking window runs over the k rows left after the limit.
-    order = Window.orderBy(F.col("buyers_est").desc(), F.col("stock_code"))
-    return top.select(
-        F.row_number().over(order).cast("int").alias("top_rank"), "stock_code", "buyers_est"
-    )
+    top = buyers.orderBy(*order).limit(max(k, 0))
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+    return top.select(rank.alias("top_rank"), "stock_code", "buyers_est")
 
 
 def pruned_pairs(
@@ -159,8 +104,13 @@ def approx_item_similarity(purchased: DataFrame, threshold: float = 0.3) -> Data
 def approx_recommendations(
     purchased: DataFrame, top_n: int = 5, threshold: float = 0.1
 ) -> DataFrame:
-    """Top-N suggestions for every customer from neighbour lists built over pruned pairs. Only
-    partners whose buyer counts are too far apart to reach ``threshold`` count as similarity 0."""
-    scored = pruned_pairs(purchased, threshold)
-    neighbours = rank_neighbours(scored, item_buyers(purchased), top_n)
-    return recommend_all_customers(purchased, top_n, neighbours)
+    """Top-N suggestions for every customer, equal to those of ``recommend_all_customers``.
+
+    A pair that the bound leaves out has a similarity below ``threshold``, so it can't enter the list of
+    an item with top_n partners at or above it. The other items have all their pairs counted."""
+    buyers = item_buyers(purchased)
+    near = materialize(pruned_pairs(purchased, threshold).where(F.col("sim") >= F.lit(threshold)))
+    settled = near.groupBy("seed").agg(F.count(F.lit(1)).alias("_near")).where(F.col("_near") >= top_n)
+    others = buyers.join(settled, F.col("stock_code") == F.col("seed"), "left_anti")
+    scored = near.join(settled, "seed", "left_semi").unionByName(similar_pairs(purchased, buyers, others))
+    return recommend_all_customers(purchased, top_n, rank_neighbours(scored, buyers, top_n))

@@ -8,8 +8,8 @@ are kept. top_n serves both as neighbours per seed and as result length, and nei
 before owned items are removed, so a result can be short or empty.
 
 Everything is one plan over a table of targets (customer_id, top_n): one customer, a batch of
-requests with their own sizes, or every customer. Neighbour lists are computed once at the
-largest size asked for; a smaller size uses a prefix of the same list.
+requests with their own sizes, or every customer. An item's neighbour list is computed once, at the
+largest size that its buyers ask for; a smaller size uses a prefix of the same list.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.operators.cleaning import drop_corrupt
 from tillroll.operators.similarity import item_neighbours, purchases
 from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.session import materialize
@@ -102,7 +103,8 @@ def recommend_targets(
     if neighbours is None and isinstance(targets, int):
         neighbours = item_neighbours(purchased, max_top_n)
     if neighbours is None:
-        seeds = purchased.join(targets.select("customer_id").distinct(), "customer_id", "left_semi")
+        # Each seed's list is as long as the largest request of its buyers.
+        seeds = purchased.join(targets, "customer_id").groupBy("stock_code").agg(F.max("top_n").alias("top_n"))
         neighbours = item_neighbours(purchased, max_top_n, seeds=seeds)
     return rank_candidates(candidate_scores(purchased, neighbours, targets))
 
@@ -119,6 +121,45 @@ def recommend_all_customers(
     return recs.select("customer_id", "rec_rank", "stock_code", "score")
 
 
+def explain_recommendations(purchased: DataFrame, product: DataFrame, top_n: int = 5) -> DataFrame:
+    """Why each customer gets each recommendation: one row per bought item (because_of) that has it among
+    its top_n neighbours, strongest first. The sims of a recommendation add up to its score.
+
+    A recommendation meets at most the items of its customer, so the joins grow with the purchases."""
+    neighbours = materialize(item_neighbours(purchased, top_n))
+    recs = recommend_all_customers(purchased, top_n, neighbours).drop("score")
+    bought = purchased.select("customer_id", F.col("stock_code").alias("because_of"))
+    links = neighbours.select(F.col("seed").alias("because_of"), F.col("cand").alias("stock_code"), "units")
+    reasons = recs.join(bought, "customer_id").join(links, ["because_of", "stock_code"])
+    strongest = Window.partitionBy("customer_id", "rec_rank").orderBy(F.col("units").desc(), "because_of")
+    names = product.select("stock_code", "description")
+    because = product.select(
+        F.col("stock_code").alias("because_of"), F.col("description").alias("because_description")
+    )
+    ranked = reasons.withColumn("reason_rank", F.row_number().over(strongest))
+    return ranked.join(names, "stock_code", "left").join(because, "because_of", "left").select(
+        "customer_id",
+        "rec_rank",
+        "stock_code",
+        "description",
+        F.col("reason_rank").cast("int").alias("reason_rank"),
+        "because_of",
+        "because_description",
+        (F.col("units") / F.lit(1e12)).alias("sim"),
+    )
+
+
+def recommend_walk_ins(raw: DataFrame, purchased: DataFrame, top_n: int = 5) -> DataFrame:
+    """(invoice_no, rec_rank, stock_code, score) for invoices of the raw feed without any customer, each
+    treated as the purchases of one. The neighbours come from ``purchased`` alone, so an item that
+    nobody bought there leads to nothing."""
+    walk_ins = raw.groupBy("invoice_no").agg(F.count("customer_id").alias("_named")).where("_named = 0")
+    baskets = drop_corrupt(raw).join(walk_ins, "invoice_no", "left_semi")
+    baskets = materialize(baskets.select(F.col("invoice_no").alias("customer_id"), "stock_code").distinct())
+    neighbours = item_neighbours(purchased, top_n, seeds=baskets.select("stock_code"))
+    return recommend_all_customers(baskets, top_n, neighbours).withColumnRenamed("customer_id", "invoice_no")
+
+
 def customer_basket(purchased: DataFrame, customer_id: int) -> DataFrame:
     """(item_pos, stock_code): the customer's distinct items in code order. Raises when the
     customer has no purchase. The basket holds at most one row per catalog item."""

@@ -8,15 +8,16 @@ With n(i) the distinct buyers of item i and co(i, j) the buyers of both,
 which is the cosine of the two binary buyer vectors, written so that equal ratios give equal
 doubles. Only pairs with a shared buyer are materialised; a missing pair means 0.
 
-The cost centre is the pair count: every customer contributes basket_size^2 pairs. Pairs are
+The cost centre is the pair count: every customer contributes basket_size^2 / 2 pairs. Pairs are
 generated by a self-join of purchases on the customer and counted with a map-side partial
-aggregation, so the shuffle carries one row per (seed, cand) per task rather than per customer.
+aggregation, so the shuffle carries one row per pair per task rather than per customer. Each pair is
+counted in one order and mirrored afterwards; the items' buyer counts travel with it.
 Customers with very large baskets are split over several tasks (see ``skew``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -73,14 +74,34 @@ def item_vectors(purchased: DataFrame) -> DataFrame:
     )
 
 
+def basket_prints(purchased: DataFrame) -> DataFrame:
+    """Each customer's basket as three numbers that don't depend on the order of its items: their count
+    and two sums of hashes, one of them bit by bit."""
+    low_bits = F.xxhash64("stock_code", F.lit(1)).bitwiseAND(F.lit(2**32 - 1))
+    return purchased.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_xor(F.xxhash64("stock_code")).alias("_xor"),
+        F.sum(low_bits).alias("_sum"),
+    )
+
+
 def duplicate_baskets(purchased: DataFrame) -> DataFrame:
     """One row: customers with a basket, distinct_baskets, and duplicate_baskets (customers whose
-    exact set of codes another customer also has; three equal baskets count 2). A basket holds at
-    most one entry per catalog item."""
-    baskets = purchased.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list("stock_code")).alias("basket")
+    exact set of codes another customer also has; three equal baskets count 2).
+
+    Baskets are compared by their prints, and equal prints are confirmed item by item: every item of
+    such a group must be in all of its baskets. Only groups that fail this are compared as lists."""
+    of = ["_n", "_xor", "_sum"]
+    prints = basket_prints(purchased)
+    groups = prints.groupBy(*of).agg(F.count(F.lit(1)).alias("holders"))
+    members = prints.join(groups.where("holders > 1"), of)
+    held = purchased.join(members, "customer_id").groupBy(*of, "holders", "stock_code").agg(F.count(F.lit(1)).alias("held"))
+    mixed = held.where("held < holders").select(*of).distinct()
+    unequal = purchased.join(members.join(mixed, of, "left_semi"), "customer_id", "left_semi")
+    lists = unequal.groupBy("customer_id").agg(F.sort_array(F.collect_list("stock_code")).alias("basket"))
+    per_basket = groups.join(mixed, of, "left_anti").select("holders").unionByName(
+        lists.groupBy("basket").agg(F.count(F.lit(1)).alias("holders")).select("holders")
     )
-    per_basket = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("holders"))
     return per_basket.agg(
         F.coalesce(F.sum("holders"), F.lit(0)).cast("long").alias("customers"),
         F.count(F.lit(1)).alias("distinct_baskets"),
@@ -96,35 +117,62 @@ def item_cooccurrence(
     seeds: DataFrame | None = None,
     basket_chunk: int = BASKET_CHUNK,
 ) -> DataFrame:
-    """(seed, cand, co) for every ordered pair of different items with a shared buyer.
+    """(seed, cand, co) for every ordered pair of different items with a shared buyer. A column ``n`` of
+    the purchases comes along as n_seed and n_cand.
 
     ``seeds`` (a frame with a stock_code column) restricts the left side, for example to the
-    items of the customers being served; co is still counted over all buyers."""
-    left = purchased.select("customer_id", F.col("stock_code").alias("seed"))
+    items of the customers being served; co is still counted over all buyers. Without it, each pair
+    is counted once, with the smaller code as its seed, and returned in both orders."""
+    carried = ["n"] if "n" in purchased.columns else []
+
+    def side(name: str) -> DataFrame:
+        return purchased.select(
+            "customer_id", F.col("stock_code").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in carried]
+        )
+
+    left = side("seed")
     if seeds is not None:
         left = left.join(seeds.select(F.col("stock_code").alias("seed")).distinct(), "seed", "left_semi")
-    right = purchased.select("customer_id", F.col("stock_code").alias("cand"))
     basket_sizes = purchased.groupBy("customer_id").agg(F.count(F.lit(1)).alias("basket"))
     hot = hot_keys(basket_sizes, "customer_id", "basket", basket_chunk)
-    pairs = salted_join(left, right, ["customer_id"], hot, spread_by="seed")
-    return (
-        pairs.where(F.col("seed") != F.col("cand"))
-        .groupBy("seed", "cand")
-        .agg(F.count(F.lit(1)).alias("co"))
-    )
+    pairs = salted_join(left, side("cand"), ["customer_id"], hot, spread_by="seed")
+    wanted = F.col("seed") < F.col("cand") if seeds is None else F.col("seed") != F.col("cand")
+    keys = ["seed", "cand", *[f"{c}_{name}" for c in carried for name in ("seed", "cand")]]
+    counted = pairs.where(wanted).groupBy(*keys).agg(F.count(F.lit(1)).alias("co"))
+    if seeds is not None:
+        return counted
 
+    def order(seed: str, cand: str) -> Column:
+        ends = [F.col(seed).alias("seed"), F.col(cand).alias("cand")]
+        counts = [F.col(f"{c}_{of}").alias(f"{c}_{name}") for c in carried for of, name in ((seed, "seed"), (cand, "cand"))]
+        return F.struct(*ends, *counts, "co")
 
-def cosine(co_pairs: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Attach n(seed), n(cand) and sim to (seed, cand, co) pairs. Each seed has at most one row per
-    catalog item, so these joins carry no hot key."""
-    n_seed = buyers.select(F.col("stock_code").alias("seed"), F.col("n").alias("n_seed"))
-    n_cand = buyers.select(F.col("stock_code").alias("cand"), F.col("n").alias("n_cand"))
-    joined = co_pairs.join(n_seed, "seed").join(n_cand, "cand")
+    return counted.select(F.inline(F.array(order("seed", "cand"), order("cand", "seed"))))
+
+
+def with_cosine(pairs: DataFrame) -> DataFrame:
+    """Add sim to pairs with co, n_seed and n_cand."""
     sim = F.sqrt(
         (F.col("co") * F.col("co")).cast("double")
         / (F.col("n_seed") * F.col("n_cand")).cast("double")
     )
-    return joined.withColumn("sim", sim)
+    return pairs.withColumn("sim", sim)
+
+
+def cosine(co_pairs: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Attach n(seed), n(cand) and sim to (seed, cand, co) pairs that were counted without them. Each
+    seed has at most one row per catalog item, so these joins carry no hot key."""
+    n_seed = buyers.select(F.col("stock_code").alias("seed"), F.col("n").alias("n_seed"))
+    n_cand = buyers.select(F.col("stock_code").alias("cand"), F.col("n").alias("n_cand"))
+    return with_cosine(co_pairs.join(n_seed, "seed").join(n_cand, "cand"))
+
+
+def similar_pairs(
+    purchased: DataFrame, buyers: DataFrame, seeds: DataFrame | None = None, basket_chunk: int = BASKET_CHUNK
+) -> DataFrame:
+    """(seed, cand, n_seed, n_cand, co, sim) for every ordered pair with a shared buyer. The buyer counts
+    join the purchases, which are far fewer than the pairs."""
+    return with_cosine(item_cooccurrence(purchased.join(buyers, "stock_code"), seeds, basket_chunk))
 
 
 def item_similarity(
@@ -133,9 +181,7 @@ def item_similarity(
     """(seed, cand, sim) for every ordered pair of different items with co > 0. With
     ``with_diagonal`` each bought item also gets (i, i, 1.0)."""
     buyers = item_buyers(purchased)
-    sims = cosine(item_cooccurrence(purchased, basket_chunk=basket_chunk), buyers).select(
-        "seed", "cand", "sim"
-    )
+    sims = similar_pairs(purchased, buyers, basket_chunk=basket_chunk).select("seed", "cand", "sim")
     if with_diagonal:
         diagonal = buyers.select(
             F.col("stock_code").alias("seed"), F.col("stock_code").alias("cand"), F.lit(1.0).alias("sim")
@@ -167,10 +213,12 @@ def item_neighbours(
     codes, so the top_n + 1 smallest codes always supply enough padding, and the padding needs no
     join against the whole catalog. The ranking of a seed's list does not depend on top_n, so
     the list for a smaller size is a prefix of this one. ``units`` is sim in units of 1e-12.
+
+    ``seeds`` (stock_code) restricts the items that get a list; its column ``top_n``, if there is one,
+    gives each its own size, up to ``top_n``.
     """
     buyers = item_buyers(purchased)
-    scored = cosine(item_cooccurrence(purchased, seeds, basket_chunk), buyers)
-    return rank_neighbours(scored, buyers, top_n, seeds)
+    return rank_neighbours(similar_pairs(purchased, buyers, seeds, basket_chunk), buyers, top_n, seeds)
 
 
 def rank_neighbours(
@@ -182,37 +230,36 @@ def rank_neighbours(
         schema = "seed string, nb_rank int, cand string, sim double, co bigint, units bigint"
         return buyers.sparkSession.createDataFrame([], schema)
     by_seed = Window.partitionBy("seed").orderBy(F.col("sim").desc(), F.col("cand"))
-    positive = (
-        scored.withColumn("_r", F.row_number().over(by_seed))
-        .where(F.col("_r") <= top_n)
-        .select("seed", "cand", "sim", "co")
-    )
-    seed_items = buyers.select(F.col("stock_code").alias("seed"))
-    if seeds is not None:
-        seed_items = seed_items.join(
-            seeds.select(F.col("stock_code").alias("seed")).distinct(), "seed", "left_semi"
-        )
-    pad_codes = smallest_codes(buyers, top_n + 1)
-    padding = (
-        seed_items.select(
-            "seed", F.explode(F.array(*[F.lit(c) for c in pad_codes])).alias("cand")
-        )
-        .where(F.col("seed") != F.col("cand"))
-        .select("seed", "cand", F.lit(0.0).alias("sim"), F.lit(0).cast("long").alias("co"))
+    best = scored.withColumn("_r", F.row_number().over(by_seed)).where(F.col("_r") <= top_n)
+    entry = F.struct("_r", "cand", "sim", F.col("co").cast("long").alias("co"))
+    found = best.groupBy("seed").agg(F.sort_array(F.collect_list(entry)).alias("_found"))
+
+    items = buyers.select(F.col("stock_code").alias("seed"))
+    if seeds is None:
+        sizes = items.withColumn("_size", F.lit(top_n))
+    else:
+        size = F.col("top_n") if "top_n" in seeds.columns else F.lit(top_n)
+        wanted = seeds.groupBy(F.col("stock_code").alias("seed")).agg(F.max(size).alias("_size"))
+        sizes = items.join(wanted, "seed")
+    lists = sizes.join(found, "seed", "left").select(
+        "seed", "_size", F.slice(F.coalesce("_found", F.array()), 1, F.col("_size")).alias("_found")
     )
-    padding = padding.join(positive.select("seed", "cand"), ["seed", "cand"], "left_anti")
-    ranked = (
-        positive.unionByName(padding)
-        .withColumn("nb_rank", F.row_number().over(by_seed))
-        .where(F.col("nb_rank") <= top_n)
+    # Only lists that are too short are padded, each up to its own size.
+    missing = F.col("_size") - F.size("_found")
+    smallest = F.array(*[F.lit(c) for c in smallest_codes(buyers, top_n + 1)]).cast("array<string>")
+    free = F.array_except(smallest, F.concat(F.array("seed"), F.col("_found.cand")))
+    padding = F.transform(
+        F.slice(free, 1, missing),
+        lambda code: F.struct(F.lit(0).alias("_r"), code.alias("cand"), F.lit(0.0).alias("sim"), F.lit(0).cast("long").alias("co")),
     )
-    return ranked.select(
+    full = F.when(missing > 0, F.concat("_found", padding)).otherwise(F.col("_found"))
+    return lists.select("seed", F.posexplode(full).alias("_at", "_item")).select(
         "seed",
-        F.col("nb_rank").cast("int").alias("nb_rank"),
-        "cand",
-        "sim",
-        F.col("co").cast("long").alias("co"),
-        score_units(F.col("sim")).alias("units"),
+        (F.col("_at") + 1).cast("int").alias("nb_rank"),
+        "_item.cand",
+        "_item.sim",
+        "_item.co",
+        score_units(F.col("_item.sim")).alias("units"),
     )
 
 

@@ -13,7 +13,7 @@ from tillroll.operators import approximate as approx
 from tillroll.operators import recommend as rec
 from tillroll.operators import similarity as sim
 from tillroll.operators.stored_model import StoredModel, store_model
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_raw_lines, read_table
 from tillroll.sources.versioned import VersionedTables
 from tillroll.session import materialize, new_work_dir
 
@@ -133,6 +133,18 @@ def describe_items(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TO
     return rec.describe_items(recs, read_table(spark, tables_dir, "shop_product"))
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """All customers' recommendations with the bought items that led to each."""
+    purchased = shop_purchases(spark, tables_dir, keep=True)
+    return rec.explain_recommendations(purchased, read_table(spark, tables_dir, "shop_product"), top_n)
+
+
+def recommend_walk_ins(spark: SparkSession, tables_dir: str, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Suggestions for the sales of the raw feed that name no customer, from the items sold together."""
+    purchased = shop_purchases(spark, tables_dir, keep=True)
+    return rec.recommend_walk_ins(read_raw_lines(spark, tables_dir), purchased, top_n)
+
+
 def unknown_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested customers that cannot be served, and whether they are listed."""
     return rec.unknown_customers(
@@ -205,19 +217,19 @@ def serve_requests_from_model(spark: SparkSession, tables_dir: str, model_top_n:
 
 
 def linked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(customer_id, stock_code) per invoice line, repeats kept: the input of the sketches."""
+    """(customer_id, stock_code) per invoice line, repeats kept, as buyers are counted from."""
     lines = read_table(spark, tables_dir, "shop_invoice_line").select("invoice_no", "stock_code")
     invoices = read_table(spark, tables_dir, "shop_invoice").select("invoice_no", "customer_id")
     return lines.join(invoices, "invoice_no").select("customer_id", "stock_code")
 
 
 def approx_item_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct buyers per item, from mergeable sketches."""
+    """Distinct buyers per item, from mergeable bitmaps."""
     return approx.approx_item_buyers(linked_lines(spark, tables_dir))
 
 
 def approx_top_items(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most-bought items, found from sketches and confirmed by exact counts."""
+    """The k items with the most buyers."""
     return approx.approx_top_items(linked_lines(spark, tables_dir), k)
 
 
