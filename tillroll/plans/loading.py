@@ -127,7 +127,7 @@ def merge_new_keys(
     for name, df in batch.items():
         seen[name] = Observation(f"batch_{name}")
         observed = df.observe(seen[name], F.count(F.lit(1)).alias("rows"))
-        inserts[name] = _unstored(observed, store.read(name), keys[name]) if name in present else observed
+        inserts[name] = unstored(observed, store.read(name), keys[name]) if name in present else observed
     staged = store.stage(inserts)
     added = store.commit(staged, "append")
     rows = []
@@ -149,7 +149,7 @@ def _by_key(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> Dat
     return rows.join(others, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], how)
 
 
-def _unstored(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def unstored(batch: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The batch rows whose key the stored table lacks."""
     return _by_key(batch, stored, key, "left_anti")
 
@@ -195,7 +195,7 @@ def withdraw_file(raw: DataFrame, file_name: str, store: VersionedTables) -> Dat
 def expected_counts(batch: dict[str, DataFrame], store: VersionedTables) -> dict[str, int]:
     """Rows each table should hold once the batch is merged: those stored now plus the new keys."""
     return {
-        name: store.read(name).count() + _unstored(df, store.read(name), KEYS[name]).count()
+        name: store.read(name).count() + unstored(df, store.read(name), KEYS[name]).count()
         for name, df in batch.items()
     }
 
@@ -376,19 +376,21 @@ def csv_batch_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_batch_load(lines: DataFrame, store: VersionedTables) -> DataFrame:
     """Merge one batch of uploaded CSV lines into a versioned target; rerunning it adds nothing,
     because every table, quarantine included, only takes keys it does not hold yet."""
+    return merge_new_keys(csv_batch(parse_csv_lines(lines)), store, {**KEYS, "quarantine": ["file_name", "line_no"]})
+
+
+def csv_batch(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The four tables and the quarantine table of parsed uploads, in feed order by file name, then line."""
     # Parsed rows feed two branches (kept and set aside); a reliable checkpoint in the shared
     # folder parses the text once and cuts the lineage back to it.
-    shared_dir(lines.sparkSession)
-    parsed = parse_csv_lines(lines).checkpoint(eager=True)
-    rows = parsed.withColumn("row_id", F.struct("file_name", "line_no"))
+    shared_dir(parsed.sparkSession)
+    rows = parsed.checkpoint(eager=True).withColumn("row_id", F.struct("file_name", "line_no"))
     kept, held = norm.split_quarantine(rows)
     tables = batch_tables(materialize(cleaning.clean_transactions(kept.drop("file_name", "line_no"))))
     tables["quarantine"] = held.select(
         "file_name", "line_no", *[c for c in held.columns if c not in ("file_name", "line_no", "row_id")]
     )
-    keys = dict(KEYS)
-    keys["quarantine"] = ["file_name", "line_no"]
-    return merge_new_keys(tables, store, keys)
+    return tables
 
 
 def bulk_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
