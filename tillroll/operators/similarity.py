@@ -13,6 +13,11 @@ generated by a self-join of purchases on the customer and counted with a map-sid
 aggregation, so the shuffle carries one row per pair per task rather than per customer. Each pair is
 counted in one order and mirrored afterwards; the items' buyer counts travel with it.
 Customers with very large baskets are split over several tasks (see ``skew``).
+
+Neighbour lists need only each item's best pairs, so ``item_neighbours`` never shuffles pairs. Each item gets
+the baskets of its buyers, as lists of small numbers, and counts and ranks its partners in place. The
+few widest baskets, such as a wholesale account's, would still add the square of the catalog; what they share
+is read off the items instead (see ``_shared_by_widest``).
 """
 
 from __future__ import annotations
@@ -23,11 +28,19 @@ from pyspark.sql.window import Window
 
 from tillroll.functions import score_units
 from tillroll.operators.skew import hot_keys, salted_join
+from tillroll.session import materialize
 
 # A customer whose basket holds more items than this has its pair generation split so that one
 # task builds at most about BASKET_CHUNK * basket_size pairs.
 BASKET_CHUNK = 2000
 
+# So many of the customers above BASKET_CHUNK, those with the widest baskets, are kept out of the pair counting
+# for neighbour lists. Each is one bit of an item's ``widest``.
+WIDEST = 6
+
+# Partners that one task counts for neighbour lists.
+PARTNERS_PER_TASK = 2_000_000
+
 
 def interactions(invoice: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per invoice line whose invoice exists: (invoice_no, customer_id, stock_code,
@@ -217,8 +230,99 @@ def item_neighbours(
     ``seeds`` (stock_code) restricts the items that get a list; its column ``top_n``, if there is one,
     gives each its own size, up to ``top_n``.
     """
-    buyers = item_buyers(purchased)
-    return rank_neighbours(similar_pairs(purchased, buyers, seeds, basket_chunk), buyers, top_n, seeds)
+    sizes = purchased.groupBy("customer_id").agg(F.count(F.lit(1)).alias("basket")).where(F.col("basket") > basket_chunk)
+    widest = [r["customer_id"] for r in sizes.orderBy(F.desc("basket"), "customer_id").limit(WIDEST).collect()]
+    items = _numbered_items(purchased, widest, seeds)
+    if top_n > 0:
+        pairs = _best_partners(purchased.where(~F.col("customer_id").isin(widest)), items, top_n, basket_chunk)
+        if widest:
+            # A pair found both ways has its full count from the first.
+            pairs = pairs.unionByName(_shared_by_widest(items, top_n))
+            pairs = pairs.groupBy("seed", "cand", "n_seed", "n_cand").agg(F.max("co").alias("co"))
+        return rank_neighbours(with_cosine(pairs), items, top_n, seeds)
+    return rank_neighbours(items, items, top_n, seeds)
+
+
+def _numbered_items(purchased: DataFrame, widest: list, seeds: DataFrame | None) -> DataFrame:
+    """(stock_code, n, widest, asked, item) for every bought item: its buyers, a bit for each of the ``widest``
+    customers among them, whether it needs a list, and a number that rises with the code."""
+    bits = [F.when(F.col("customer_id") == c, 2**i).otherwise(0) for i, c in enumerate(widest)]
+    items = purchased.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(sum(bits, F.lit(0))).cast("int").alias("widest")
+    )
+    if seeds is None:
+        items = items.withColumn("asked", F.lit(True))
+    else:
+        asked = seeds.select("stock_code").distinct().withColumn("asked", F.lit(True))
+        items = items.join(asked, "stock_code", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+    placed = materialize(items.orderBy("stock_code").withColumn("_at", F.monotonically_increasing_id()))
+    # The id holds the sorted partition in its upper bits and the row's place there in the lower 33.
+    partition, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit(2**33 - 1))
+    longest = placed.agg(F.max(place)).first()[0] or 0
+    return placed.withColumn("item", (partition * (longest + 1) + place).cast("int")).drop("_at")
+
+
+def _best_partners(purchased: DataFrame, items: DataFrame, top_n: int, basket_chunk: int) -> DataFrame:
+    """(seed, cand, n_seed, n_cand, co) for the top_n partners of each item asked for, among those with which it
+    shares a buyer of ``purchased``. ``co`` counts the widest customers too.
+
+    An item's buyers send their baskets to one task, which counts and ranks its partners without another
+    shuffle. The seeds of a large basket are dealt out in parts of ``basket_chunk``."""
+    bought = purchased.join(items.select("stock_code", "item", "asked"), "stock_code")
+    baskets = materialize(
+        bought.groupBy("customer_id").agg(
+            F.sort_array(F.collect_list("item")).alias("basket"),
+            F.collect_list(F.when(F.col("asked"), F.col("item"))).alias("seeds"),
+        ).where(F.size("seeds") > 0)
+    )
+    work = baskets.agg(F.sum(F.size("seeds").cast("long") * F.size("basket"))).first()[0] or 0
+    tasks = work // PARTNERS_PER_TASK + 1
+    last = F.floor((F.size("seeds") - 1) / basket_chunk).cast("int")
+    parts = baskets.withColumn("_part", F.explode(F.sequence(F.lit(0), last)))
+    seeds = F.slice("seeds", F.col("_part") * basket_chunk + 1, F.lit(basket_chunk))
+    met = (
+        parts.select("customer_id", "_part", seeds.alias("seeds"), "basket")
+        .repartition(tasks // 4 + 1, "customer_id", "_part")
+        .select(F.explode("seeds").alias("_seed"), "basket")
+        .repartition(tasks, "_seed")
+        .select("_seed", F.explode("basket").alias("_cand"))
+        .where("_seed <> _cand")
+    )
+
+    def facts(name: str) -> DataFrame:
+        return items.select(
+            F.col("item").alias(f"_{name}"), F.col("n").alias(f"n_{name}"), F.col("widest").alias(f"_w_{name}")
+        )
+
+    counted = met.groupBy("_seed", "_cand").agg(F.count(F.lit(1)).alias("co"))
+    counted = counted.join(facts("seed"), "_seed").join(facts("cand"), "_cand")
+    shared = F.bit_count(F.col("_w_seed").bitwiseAND(F.col("_w_cand")))
+    by_seed = Window.partitionBy("_seed").orderBy(F.col("sim").desc(), "_cand")
+    scored = with_cosine(counted.withColumn("co", F.col("co") + shared))
+    best = scored.withColumn("_r", F.row_number().over(by_seed)).where(F.col("_r") <= top_n)
+    for name in ("seed", "cand"):
+        best = best.join(items.select(F.col("item").alias(f"_{name}"), F.col("stock_code").alias(name)), f"_{name}")
+    return best.select("seed", "cand", "n_seed", "n_cand", "co")
+
+
+def _shared_by_widest(items: DataFrame, top_n: int) -> DataFrame:
+    """(seed, cand, n_seed, n_cand, co) for the partners that an item can owe to the widest customers alone,
+    ``co`` counting only these.
+
+    Items bought by the same of these customers differ only in their number of buyers, so the top_n + 1 with
+    the fewest stand for all of them, one being the seed itself. The same holds for the best top_n + 1 over all
+    such sets of customers: whatever follows them has top_n better partners."""
+    held = items.where("widest > 0")
+    bit = F.explode(F.filter(F.array(*[F.lit(2**i) for i in range(WIDEST)]), lambda b: F.col("widest").bitwiseAND(b) > 0))
+    fewest = Window.partitionBy("widest").orderBy("n", "stock_code")
+    cands = held.withColumn("_r", F.row_number().over(fewest)).where(F.col("_r") <= top_n + 1)
+    cands = cands.select(F.col("stock_code").alias("cand"), F.col("n").alias("n_cand"), bit.alias("_bit"))
+    sets = held.select("widest").distinct().select("widest", bit.alias("_bit"))
+    shared = sets.join(cands, "_bit").groupBy("widest", "cand", "n_cand").agg(F.count(F.lit(1)).alias("co"))
+    closest = Window.partitionBy("widest").orderBy((F.col("co") * F.col("co") / F.col("n_cand")).desc(), "cand")
+    best = materialize(shared.withColumn("_r", F.row_number().over(closest)).where(F.col("_r") <= top_n + 1))
+    seeds = held.where("asked").select(F.col("stock_code").alias("seed"), F.col("n").alias("n_seed"), "widest")
+    return seeds.join(best, "widest").where("seed <> cand").select("seed", "cand", "n_seed", "n_cand", "co")
 
 
 def rank_neighbours(
