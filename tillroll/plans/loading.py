@@ -460,7 +460,7 @@ def load_then_recommend_job(spark: SparkSession, tables_dir: str, top_n: int = 5
     store_dir = new_work_dir(spark, "load-then-recommend")
     merge_into_shop_job(spark, tables_dir, store_dir)
     store = VersionedTables(spark, store_dir)
-    purchased = purchases(store.read("invoice"), store.read("invoice_details"))
+    purchased = materialize(purchases(store.read("invoice"), store.read("invoice_details")))
     return recommend_all_customers(purchased, top_n)
 
 
