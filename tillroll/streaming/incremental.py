@@ -177,9 +177,9 @@ def clean_load_handler(
 
 def clean_load_parts(batch: DataFrame) -> dict[str, DataFrame]:
     """One micro-batch's log rows: its set-aside rows, and per table the first row per key
-    within the batch (with its row_id)."""
+    within the batch (with its row_id). The batch is cleaned once for all of them."""
     kept, held = norm.split_quarantine(batch)
-    cleaned = cleaning.clean_transactions(kept)
+    cleaned = materialize(cleaning.clean_transactions(kept))
     parts = {"quarantine": held}
     for table, columns in norm.TABLE_COLUMNS.items():
         parts[f"{table}_log"] = cleaning.first_by(
