@@ -46,24 +46,19 @@ def check_primary_key(batch: dict[str, DataFrame], stored: dict[str, DataFrame]
     """Keys that repeat within the batch or already exist in the stored table:
     (table_name, key_text, batch_count, in_stored). Null keys are left to check_not_null.
 
-    The batch is counted per key with a partial aggregation, then matched to the stored keys
-    with an outer-preserving join on the key; adaptive execution broadcasts whichever side is
-    measured small."""
+    One aggregation counts both sides of each key. It combines map-side, and no join has to sort the keys."""
     parts = []
     for spec in STORED_TABLES:
         keys = list(spec.key)
         not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        counted = batch[spec.name].where(not_null).groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("batch_count")
-        )
+        rows = batch[spec.name].select(*keys, F.lit(1).alias("_new"), F.lit(0).alias("_old"))
         if stored and spec.name in stored:
-            stored_keys = (
-                stored[spec.name].select(*keys).where(not_null).distinct().withColumn("_in", F.lit(True))
-            )
-            counted = counted.join(stored_keys, keys, "left")
-            in_stored = F.coalesce(F.col("_in"), F.lit(False))
-        else:
-            in_stored = F.lit(False)
+            rows = rows.unionByName(stored[spec.name].select(*keys, F.lit(0).alias("_new"), F.lit(1).alias("_old")))
+        counted = rows.where(not_null).groupBy(*keys).agg(
+            F.sum("_new").alias("batch_count"), F.max("_old").alias("_old")
+        )
+        counted = counted.where("batch_count > 0")
+        in_stored = F.col("_old") > 0
         parts.append(
             counted.where((F.col("batch_count") > 1) | in_stored).select(
                 F.lit(spec.name).alias("table_name"),
