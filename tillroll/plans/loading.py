@@ -254,7 +254,9 @@ def _counts_frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
 
 
 def _multiset_equal(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """Whether both hold the same rows equally often, from one aggregation over the two."""
+    sides = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*a.columns).agg(F.sum("_side").alias("_side")).where("_side <> 0").isEmpty()
 
 
 # ---------------------------------------------------------------------------------------------
