@@ -9,6 +9,7 @@ from math import sqrt
 import pytest
 
 from tillroll.operators.similarity import item_neighbours
+from tillroll.streaming.incremental import _pair_changes
 
 
 def made_up_purchases():
@@ -46,3 +47,10 @@ def test_pairs_are_counted_where_they_are_made(spark):
     purchased = spark.createDataFrame(made_up_purchases(), "customer_id long, stock_code string")
     plan = item_neighbours(purchased, 4)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(_?seed#\d+L?, _?cand#", plan)
+
+
+def test_only_pairs_with_a_changed_purchase_are_counted(spark):
+    # A stays, B and C are new for customer 1; customer 2 loses D and keeps A; customer 3 doesn't change.
+    held = [(1, "A", 0), (1, "B", 1), (1, "C", 1), (2, "A", 0), (2, "D", -1), (3, "A", 0), (3, "B", 0)]
+    changes = _pair_changes(spark.createDataFrame(held, "customer_id long, stock_code string, change long"))
+    assert sorted(map(tuple, changes.collect())) == [("A", "B", 1), ("A", "C", 1), ("A", "D", -1), ("B", "C", 1)]
