@@ -6,8 +6,10 @@ import random
 import re
 from math import sqrt
 
+import pyarrow as pa
 import pytest
 
+from tillroll.operators import partner_counts, similarity
 from tillroll.operators.similarity import item_neighbours
 from tillroll.streaming.incremental import _pair_changes
 
@@ -43,6 +45,31 @@ def test_lists_equal_brute_force(spark, chunk):
     assert sorted(map(tuple, found)) == brute_force(rows, 4)
 
 
+def test_lists_are_the_same_from_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PARTNERS_PER_TASK", 3000)
+    rows = made_up_purchases()
+    purchased = spark.createDataFrame(rows, "customer_id long, stock_code string")
+    found = item_neighbours(purchased, 4).select("seed", "nb_rank", "cand", "co").collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 4)
+
+
+def test_baskets_are_sent_to_blocks_of_items_not_to_each_item(spark):
+    purchased = spark.createDataFrame(made_up_purchases(), "customer_id long, stock_code string")
+    plan = item_neighbours(purchased, 4)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(tile#", plan)
+    assert not re.search(r"hashpartitioning\(_seed#\d+, \d+\), REPARTITION", plan)
+
+
+def test_common_buyers_are_counted_in_strips(monkeypatch):
+    monkeypatch.setattr(partner_counts, "CELLS", 7)
+    monkeypatch.setattr(partner_counts, "PARTNERS", 2)
+    baskets = pa.table({"seeds": pa.array([[0, 2], [2], [4]], pa.list_(pa.int32())),
+                        "basket": pa.array([[0, 1, 2], [1, 2], [0]], pa.list_(pa.int32()))})
+    strips = list(partner_counts._common_buyers(baskets, 3))
+    pairs = [tuple(map(int, pair)) for strip in strips for pair in zip(*strip, strict=True)]
+    assert pairs == [(0, 0, 1), (0, 1, 1), (0, 2, 1), (2, 0, 1), (2, 1, 2), (2, 2, 2), (4, 0, 1)]
+
+
 def test_pairs_are_counted_where_they_are_made(spark):
     purchased = spark.createDataFrame(made_up_purchases(), "customer_id long, stock_code string")
     plan = item_neighbours(purchased, 4)._jdf.queryExecution().executedPlan().toString()

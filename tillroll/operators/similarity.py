@@ -14,19 +14,22 @@ aggregation, so the shuffle carries one row per pair per task rather than per cu
 counted in one order and mirrored afterwards; the items' buyer counts travel with it.
 Customers with very large baskets are split over several tasks (see ``skew``).
 
-Neighbour lists need only each item's best pairs, so ``item_neighbours`` never shuffles pairs. Each item gets
-the baskets of its buyers, as lists of small numbers, and counts and ranks its partners in place. The
-few widest baskets, such as a wholesale account's, would still add the square of the catalog; what they share
+Neighbour lists need only each item's best pairs, so ``item_neighbours`` never shuffles pairs. Items are dealt
+into a few blocks; for every two blocks one task gets the baskets' parts in them, as lists of small numbers, and
+counts and ranks the partners in place (see ``partner_counts``). The few widest baskets, such as a wholesale account's, would still add the square of the catalog; what they share
 is read off the items instead (see ``_shared_by_widest``).
 """
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions import score_units
+from tillroll.operators.partner_counts import partner_counter
 from tillroll.operators.skew import hot_keys, salted_join
 from tillroll.session import materialize
 
@@ -38,8 +41,8 @@ BASKET_CHUNK = 2000
 # for neighbour lists. Each is one bit of an item's ``widest``.
 WIDEST = 6
 
-# Partners that one task counts for neighbour lists.
-PARTNERS_PER_TASK = 2_000_000
+# Partners that one task counts for neighbour lists, in some 15 seconds.
+PARTNERS_PER_TASK = 1_000_000_000
 
 
 def interactions(invoice: DataFrame, lines: DataFrame) -> DataFrame:
@@ -234,7 +237,7 @@ def item_neighbours(
     widest = [r["customer_id"] for r in sizes.orderBy(F.desc("basket"), "customer_id").limit(WIDEST).collect()]
     items = _numbered_items(purchased, widest, seeds)
     if top_n > 0:
-        pairs = _best_partners(purchased.where(~F.col("customer_id").isin(widest)), items, top_n, basket_chunk)
+        pairs = _best_partners(purchased.where(~F.col("customer_id").isin(widest)), items, top_n)
         if widest:
             # A pair found both ways has its full count from the first.
             pairs = pairs.unionByName(_shared_by_widest(items, top_n))
@@ -262,12 +265,12 @@ def _numbered_items(purchased: DataFrame, widest: list, seeds: DataFrame | None)
     return placed.withColumn("item", (partition * (longest + 1) + place).cast("int")).drop("_at")
 
 
-def _best_partners(purchased: DataFrame, items: DataFrame, top_n: int, basket_chunk: int) -> DataFrame:
-    """(seed, cand, n_seed, n_cand, co) for the top_n partners of each item asked for, among those with which it
-    shares a buyer of ``purchased``. ``co`` counts the widest customers too.
+def _best_partners(purchased: DataFrame, items: DataFrame, top_n: int) -> DataFrame:
+    """(seed, cand, n_seed, n_cand, co) for each item asked for and its best partners among those with which it
+    shares a buyer of ``purchased``: the top_n of every block of items. ``co`` counts the widest customers too.
 
-    An item's buyers send their baskets to one task, which counts and ranks its partners without another
-    shuffle. The seeds of a large basket are dealt out in parts of ``basket_chunk``."""
+    Items are dealt into blocks, and one task counts the pairs between two of them. A purchase is therefore sent
+    twice for each block, however large its basket is."""
     bought = purchased.join(items.select("stock_code", "item", "asked"), "stock_code")
     baskets = materialize(
         bought.groupBy("customer_id").agg(
@@ -276,30 +279,29 @@ def _best_partners(purchased: DataFrame, items: DataFrame, top_n: int, basket_ch
         ).where(F.size("seeds") > 0)
     )
     work = baskets.agg(F.sum(F.size("seeds").cast("long") * F.size("basket"))).first()[0] or 0
-    tasks = work // PARTNERS_PER_TASK + 1
-    last = F.floor((F.size("seeds") - 1) / basket_chunk).cast("int")
-    parts = baskets.withColumn("_part", F.explode(F.sequence(F.lit(0), last)))
-    seeds = F.slice("seeds", F.col("_part") * basket_chunk + 1, F.lit(basket_chunk))
-    met = (
-        parts.select("customer_id", "_part", seeds.alias("seeds"), "basket")
-        .repartition(tasks // 4 + 1, "customer_id", "_part")
-        .select(F.explode("seeds").alias("_seed"), "basket")
-        .repartition(tasks, "_seed")
-        .select("_seed", F.explode("basket").alias("_cand"))
-        .where("_seed <> _cand")
+    blocks = max(ceil(sqrt(work / PARTNERS_PER_TASK)), min(4, ceil(sqrt(work / PARTNERS_PER_TASK * 50))), 1)
+
+    def in_block(name: str, block: int) -> Column:
+        """The items of a list that are in a block, each by its place there."""
+        mine = F.filter(name, lambda item: item % blocks == block)
+        return F.transform(mine, lambda item: F.floor(item / blocks).cast("int"))
+
+    def dealt(name: str) -> Column:
+        return F.array(*[in_block(name, block) for block in range(blocks)]).alias(name)
+
+    tile = (F.col("_i") * blocks + F.col("_j")).alias("tile")
+    parts = baskets.select(dealt("seeds"), dealt("basket"))
+    parts = parts.select(F.posexplode("seeds").alias("_i", "seeds"), "basket").where(F.size("seeds") > 0)
+    parts = parts.select("_i", "seeds", F.posexplode("basket").alias("_j", "basket")).where(F.size("basket") > 0)
+    of_item = F.col("item") % blocks
+    tiles = F.array_distinct(F.flatten(F.array(*[F.array(of_item * blocks + i, of_item + i * blocks) for i in range(blocks)])))
+    facts = items.select(F.explode(tiles).alias("tile"), "item", "n", "widest")
+    best = (
+        parts.select(tile, "seeds", "basket")
+        .groupBy("tile")
+        .cogroup(facts.groupBy("tile"))
+        .applyInArrow(partner_counter(blocks, top_n), "_seed int, _cand int, n_seed long, n_cand long, co long")
     )
-
-    def facts(name: str) -> DataFrame:
-        return items.select(
-            F.col("item").alias(f"_{name}"), F.col("n").alias(f"n_{name}"), F.col("widest").alias(f"_w_{name}")
-        )
-
-    counted = met.groupBy("_seed", "_cand").agg(F.count(F.lit(1)).alias("co"))
-    counted = counted.join(facts("seed"), "_seed").join(facts("cand"), "_cand")
-    shared = F.bit_count(F.col("_w_seed").bitwiseAND(F.col("_w_cand")))
-    by_seed = Window.partitionBy("_seed").orderBy(F.col("sim").desc(), "_cand")
-    scored = with_cosine(counted.withColumn("co", F.col("co") + shared))
-    best = scored.withColumn("_r", F.row_number().over(by_seed)).where(F.col("_r") <= top_n)
     for name in ("seed", "cand"):
         best = best.join(items.select(F.col("item").alias(f"_{name}"), F.col("stock_code").alias(name)), f"_{name}")
     return best.select("seed", "cand", "n_seed", "n_cand", "co")
