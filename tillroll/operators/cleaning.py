@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import is_corrupt, with_invoice_time
 from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from tillroll.session import materialize
 
 
 def null_profile(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -76,6 +77,24 @@ def dedup_rows(rows: DataFrame, columns: list[str] | None = None, order: str = "
     return first_by(rows, columns or RAW_COLUMNS, order)
 
 
+def split_copies(rows: DataFrame, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(rows that surely have no copy, rows that may have one), copies being equal in ``columns``.
+
+    Equal rows have equal hashes, so whole rows need to be grouped only where a hash occurs more than once. Counting
+    hashes takes a task a small part of the memory that grouping whole rows does."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*(columns or RAW_COLUMNS)))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = materialize(counts.where("_rows > 1").select("_hash"))
+    single, several = (hashed.join(repeated, "_hash", how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return single, several
+
+
+def dedup_large(rows: DataFrame, columns: list[str] | None = None, order: str = "row_id") -> DataFrame:
+    """What ``dedup_rows`` gives, for tables too large to group whole. Hashes are counted when it is called."""
+    single, several = split_copies(rows, columns)
+    return single.unionByName(dedup_rows(several, columns, order))
+
+
 def with_invoice_ts(rows: DataFrame, fail_on_bad: bool = True) -> DataFrame:
     """Replace invoice_date text by invoice_ts, keeping the column position. With
     ``fail_on_bad`` the job fails on text that names no real time, quoting it; otherwise such

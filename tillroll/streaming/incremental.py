@@ -134,8 +134,9 @@ def dedup_handler(
     store: VersionedTables, name: str = "dedup_rows", compact_every: int = COMPACT_EVERY
 ) -> BatchHandler:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        winners = cleaning.dedup_rows(cleaning.drop_corrupt(batch))
-        store.publish({"dedup_log": winners}, txn=commit_tag(name, batch_id, batch))
+        txn = commit_tag(name, batch_id, batch)
+        if not store.has_txn(txn):
+            store.publish({"dedup_log": cleaning.dedup_large(cleaning.drop_corrupt(batch))}, txn=txn)
         if compact_due(batch_id, compact_every):
             merged = current_dedup_rows(store)
             store.publish({"dedup_log": merged}, "replace", txn=commit_tag(name + "-compact", batch_id, batch))
@@ -146,7 +147,7 @@ def dedup_handler(
 def current_dedup_rows(store: VersionedTables) -> DataFrame:
     """Per group of equal raw rows the copy with the smallest row_id seen so far: the first-wins
     pick over the logged per-batch picks."""
-    return cleaning.dedup_rows(store.read("dedup_log"))
+    return cleaning.dedup_large(store.read("dedup_log"))
 
 
 def write_dedup_rows(store: VersionedTables) -> DataFrame:
