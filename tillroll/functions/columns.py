@@ -14,30 +14,14 @@ US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def invoice_time_parts(c: Column) -> Column:
-    """Invoice date text rewritten to an array [year, month, day, hour, minute, second] of digit
-    texts (second may be empty), or null when the text fits neither accepted form."""
-    us = F.regexp_replace(c, US_DATE_PATTERN, "$3 $1 $2 $4 $5 $7")
-    iso = F.regexp_replace(c, ISO_DATE_PATTERN, "$1 $2 $3 $4 $5 $6")
-    return F.split(F.when(c.rlike(US_DATE_PATTERN), us).when(c.rlike(ISO_DATE_PATTERN), iso), " ")
-
-
-def timestamp_from_parts(parts: Column) -> Column:
-    """A zoneless timestamp from invoice_time_parts, or null when the parts name no real date or
-    time. try_make_timestamp_ntz gives null for a date or time that does not exist; second 60,
-    which it would roll into the next minute, is refused."""
-    second = F.coalesce(F.nullif(parts[5], F.lit("")), F.lit("0")).cast("int")
-    ts = F.try_make_timestamp_ntz(*[parts[i].cast("int") for i in range(5)], second)
-    return F.when(second < 60, ts)
-
-
 def parse_invoice_ts(c: Column) -> Column:
     """Invoice date text to a zoneless timestamp, or null when the text fits neither format or
     names no real date or time. No time zone applies, so every local time exists.
 
-    The parts array is bound once as a lambda variable, so each row's text is matched and
-    rewritten once however often the optimizer copies this expression into filters."""
-    return F.transform(F.array(invoice_time_parts(c)), timestamp_from_parts)[0]
+    The patterns decide which texts are accepted; Spark's own cast then reads the numbers."""
+    year_first = F.regexp_replace(c, US_DATE_PATTERN, "$3-$1-$2 $4:$5$6")
+    accepted = c.rlike(f"{US_DATE_PATTERN}|{ISO_DATE_PATTERN}")
+    return F.when(accepted, year_first.try_cast("timestamp_ntz"))
 
 
 def with_invoice_time(df: DataFrame, source: str, target: str, fail_on_bad: bool = False) -> DataFrame:
@@ -64,11 +48,13 @@ def price_cents(unit_price: Column) -> Column:
 
 
 def price_out_of_range(unit_price: Column) -> Column:
-    """True when a non-null price does not fit NUMERIC(10,2) after rounding to cents."""
+    """True when a non-null price does not fit NUMERIC(10,2) after rounding to cents. Only prices near
+    the limit or above it need the rounding."""
     cents = price_cents(unit_price)
-    return unit_price.isNotNull() & (
+    too_large = unit_price.isNotNull() & (
         cents.isNull() | (F.abs(cents) > F.lit(PRICE_MAX).cast("decimal(38,2)"))
     )
+    return F.when(F.abs(unit_price) < F.floor(F.lit(float(PRICE_MAX))), F.lit(False)).otherwise(too_large)
 
 
 def outside_int32(c: Column) -> Column:
