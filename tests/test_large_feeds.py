@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from tests.fixtures import GOLDEN_RAW, raw_frame
 from tillroll.operators import cleaning
+from tillroll.operators.tracing import trace_rows
+from tillroll.plans.loading import batch_tables
 
 GIFT = ("100004", "10E", "FREE GIFT", 1, "12/2/2010 9:05", 0.0, None, None)
 ROWS = [*GOLDEN_RAW, GIFT, GOLDEN_RAW[4], GIFT[:5] + (-0.0,) + GIFT[6:], GOLDEN_RAW[0]]
@@ -28,3 +30,10 @@ def test_large_dedup_keeps_the_first_copies(spark):
     assert found.columns == cleaning.dedup_rows(raw).columns
     assert _ids(found) == [0, 2, 3, 4, 5, 6, 7, 8, 9, 10]
     assert sorted(map(str, found.collect())) == sorted(map(str, cleaning.dedup_rows(raw).collect()))
+
+
+def test_trace_names_the_first_copy(spark):
+    raw = raw_frame(spark, GOLDEN_RAW + GOLDEN_RAW[:1])
+    stored = batch_tables(cleaning.clean_transactions(raw.limit(0)))
+    traced = trace_rows(raw, stored).where("outcome = 'repeat'").select("row_id", "repeat_of")
+    assert sorted(map(tuple, traced.collect())) == [(1, 0), (10, 0)]

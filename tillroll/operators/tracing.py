@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_corrupt
-from tillroll.operators.cleaning import first_by
+from tillroll.operators.cleaning import first_by, split_copies
 from tillroll.operators.normalize import TABLE_KEYS, with_quarantine_reason
 from tillroll.schema import RAW_COLUMNS
 from tillroll.session import materialize
@@ -37,11 +37,12 @@ def trace_rows(raw: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
     )
     fit = tagged.where("reason is null and not _corrupt").select("row_id", *RAW_COLUMNS)
     copies = [f"_{c}" for c in RAW_COLUMNS]
-    groups = fit.groupBy(*[F.col(c).alias(f"_{c}") for c in RAW_COLUMNS]).agg(
+    _, several = split_copies(fit)
+    groups = several.groupBy(*[F.col(c).alias(f"_{c}") for c in RAW_COLUMNS]).agg(
         F.min("row_id").alias("repeat_of"), F.count(F.lit(1)).alias("_copies")
     )
     repeats = materialize(
-        fit.join(groups.where("_copies > 1"), _same(RAW_COLUMNS, copies))
+        several.join(groups.where("_copies > 1"), _same(RAW_COLUMNS, copies))
         .where("row_id > repeat_of")
         .select("row_id", "repeat_of")
     )
