@@ -41,6 +41,27 @@ def test_conflicts_after_each_restart_equal_those_of_all_rows_so_far(spark, tmp_
     assert reported
 
 
+def test_a_micro_batch_reads_nothing_of_earlier_ones(spark, tmp_path, monkeypatch):
+    columns = "row_id bigint, invoice_no string, stock_code string, description string, quantity int, "
+    columns += "invoice_date string, unit_price double, customer_id bigint, country string, rows int"
+    # Made up for the test: the later micro-batch holds the first row, at another price and for another country.
+    early = [(7, "1", "A", "CUP", 2, "3/1/2025 7:22", 1.5, 10, "Spain", 1), (8, "1", "B", None, 1, "3/1/2025 7:22", 2.0, 10, "Spain", 1)]
+    late = [(3, "2", "A", "CUP", -2, "2025-02-01 08:00:00", 1e7, 10, None, 1)]
+    store = VersionedTables(spark, str(tmp_path / "store"))
+    handle = conflicts.key_conflicts_handler(store)
+    handle(spark.createDataFrame(early, columns), 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read", lambda table: 1 / 0)
+        handle(spark.createDataFrame(late, columns), 1)
+    handle(spark.createDataFrame(late, columns), 1)
+    found = conflicts.write_key_conflicts(store)
+    assert _same(found, key_conflicts(cleaning.clean_transactions(spark.createDataFrame(early + late, columns))))
+    assert {(r.key_text, r.attribute, r.kept_value) for r in found.collect()} == {
+        ("10", "country", None),
+        ("A", "unit_price", "10000000"),
+    }
+
+
 def test_an_upload_is_taken_once_and_whole(spark, tmp_path):
     lines = read_table(spark, data_dir("sf0.001"), "retail_csv_text").select("file_name", "line_no", "line")
     name = lines.agg(F.min("file_name")).first()[0]
