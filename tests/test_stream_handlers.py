@@ -96,3 +96,15 @@ def test_a_new_checkpoint_on_the_same_tables_adds_its_rows(spark, tmp_path):
             stream = inc.raw_feed_stream(spark, str(tmp_path / f"landed{i}"), 100)
             inc.run_until_caught_up(stream, inc.null_profile_handler(store), str(tmp_path / f"checkpoint{i}"), "nulls")
     assert same(inc.current_null_profile(store), cleaning.null_profile(raw))
+
+
+def test_purchases_need_only_the_logs_of_invoices_and_lines(spark, tmp_path):
+    store = VersionedTables(spark, str(tmp_path / "store"))
+    # Made up for the test: a late first row moves invoice 1 to customer 11, and line (1, A) is logged twice.
+    invoices = [(5, "1", 10, None), (2, "1", 11, None), (6, "2", None, None)]
+    lines = [(5, "1", "A", 1), (2, "1", "A", 3), (7, "1", "B", 1), (6, "2", "A", 1)]
+    store.publish({
+        "invoice_log": spark.createDataFrame(invoices, "row_id long, invoice_no string, customer_id long, invoice_ts timestamp_ntz"),
+        "invoice_details_log": spark.createDataFrame(lines, "row_id long, invoice_no string, stock_code string, quantity int"),
+    })
+    assert sorted(map(tuple, inc.current_purchases(store).collect())) == [(11, "A"), (11, "B")]

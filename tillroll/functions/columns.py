@@ -19,7 +19,10 @@ def parse_invoice_ts(c: Column) -> Column:
     names no real date or time. No time zone applies, so every local time exists.
 
     The patterns decide which texts are accepted; Spark's own cast then reads the numbers."""
-    year_first = F.regexp_replace(c, US_DATE_PATTERN, "$3-$1-$2 $4:$5$6")
+    month, day = F.substring_index(c, "/", 1), F.substring_index(F.substring_index(c, "/", 2), "/", -1)
+    year_and_time = F.substring_index(c, "/", -1)
+    year, time = F.substring_index(year_and_time, " ", 1), F.substring_index(year_and_time, " ", -1)
+    year_first = F.when(c.contains("/"), F.concat(F.concat_ws("-", year, month, day), F.lit(" "), time)).otherwise(c)
     accepted = c.rlike(f"{US_DATE_PATTERN}|{ISO_DATE_PATTERN}")
     return F.when(accepted, year_first.try_cast("timestamp_ntz"))
 

@@ -195,7 +195,7 @@ def current_tables(
 ) -> dict[str, DataFrame]:
     """customer, invoice, product and invoice_details in stored form, merged from the logs,
     plus quarantine. ``extra`` adds not yet published log rows (a micro-batch's parts)."""
-    logs = _logs(store, extra)
+    logs = _logs(store, extra, [*[f"{t}_log" for t in TABLES], "quarantine"])
     tables = {}
     for table, columns in norm.TABLE_COLUMNS.items():
         merged = cleaning.first_by(logs[f"{table}_log"], norm.TABLE_KEYS[table])
@@ -213,9 +213,8 @@ def write_clean_tables(store: VersionedTables) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in [*TABLES, "quarantine"]}
 
 
-def _logs(store: VersionedTables, extra: dict[str, DataFrame] | None) -> dict[str, DataFrame]:
+def _logs(store: VersionedTables, extra: dict[str, DataFrame] | None, names: list[str]) -> dict[str, DataFrame]:
     present = set(store.tables())
-    names = [f"{t}_log" for t in TABLES] + ["quarantine"]
     logs = {}
     for name in names:
         parts = []
@@ -244,10 +243,11 @@ def current_purchases(
 ) -> DataFrame:
     """Distinct (customer_id, stock_code) of the current invoice and invoice_details tables: a
     line belongs to the customer of its invoice's first row, so a late row with a smaller row_id
-    can move an invoice's lines to another customer."""
-    tables = current_tables(store, extra)
-    lines = tables["invoice_details"].select("invoice_no", "stock_code")
-    invoices = tables["invoice"].select("invoice_no", "customer_id")
+    can move an invoice's lines to another customer. Which of a line's logged rows came first makes no
+    difference here, so only the invoices are merged."""
+    logs = _logs(store, extra, ["invoice_log", "invoice_details_log"])
+    invoices = cleaning.first_by(logs["invoice_log"].select("row_id", "invoice_no", "customer_id"), ["invoice_no"])
+    lines = logs["invoice_details_log"].select("invoice_no", "stock_code")
     return (
         lines.join(invoices, "invoice_no")
         .where(F.col("customer_id").isNotNull())
